@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, sales
+from tillroll.operators import approx, batches, chunks, cleaning, sales, upserts
+from tillroll.plans import analysis, reports
 from tillroll.sources.storage import read_lines, run_folder, table_path
 
 
@@ -131,3 +132,104 @@ def invoice_month(spark: SparkSession, tables: str) -> DataFrame:
 
 def customer_label(spark: SparkSession, tables: str) -> DataFrame:
     return sales.customer_label(lines(spark, tables))
+
+
+# --- per-batch figures and mergeable summaries ---------------------------------
+
+
+def batch_row_accounting(spark: SparkSession, tables: str) -> DataFrame:
+    return batches.batch_row_accounting(lines(spark, tables))
+
+
+def batch_invoice_means(spark: SparkSession, tables: str) -> DataFrame:
+    return batches.batch_invoice_means(kept(spark, tables))
+
+
+def avg_order_value_by_batch(spark: SparkSession, tables: str) -> DataFrame:
+    return batches.avg_order_value_by_batch(kept(spark, tables))
+
+
+def split_invoices(spark: SparkSession, tables: str) -> DataFrame:
+    return batches.split_invoices(kept(spark, tables))
+
+
+def batch_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    folder = run_folder(spark, "batch_summaries")
+    return batches.batch_summaries(batches.write_batch_summaries(kept(spark, tables), folder))
+
+
+def merge_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    folder = run_folder(spark, "batch_summaries")
+    return batches.merge_summaries(batches.write_batch_summaries(kept(spark, tables), folder))
+
+
+# --- the whole job and its sinks --------------------------------------------------
+
+
+def analyze_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return analysis.analyze_lines(lines(spark, tables), run_folder(spark, "analyze_lines"))
+
+
+def report_lines(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_folder(spark, "report_lines")
+    merged = analysis.summary_store(lines(spark, tables), f"{out}/summary")
+    return reports.write_report(analysis.results(merged), f"{out}/report")
+
+
+def export_tables(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_folder(spark, "export_tables")
+    merged = analysis.summary_store(lines(spark, tables), f"{out}/summary")
+    return reports.write_tables(analysis.results(merged), f"{out}/tables")
+
+
+# --- stored chunk results ------------------------------------------------------------
+
+
+def chunk_results(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables, "chunk_results"))
+
+
+def latest_chunk_results(spark: SparkSession, tables: str) -> DataFrame:
+    return chunks.latest_chunk_results(chunk_results(spark, tables))
+
+
+def union_summaries(spark: SparkSession, tables: str) -> DataFrame:
+    return chunks.union_summaries(chunk_results(spark, tables))
+
+
+def merge_stored_chunk_results(spark: SparkSession, tables: str) -> DataFrame:
+    return chunks.merge_stored_chunk_results(chunk_results(spark, tables))
+
+
+# --- approximate answers --------------------------------------------------------------
+
+
+def approx_invoice_count(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_invoice_count(kept(spark, tables))
+
+
+def approx_known_customers(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_known_customers(kept(spark, tables))
+
+
+def approx_top_products(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_top_products(kept(spark, tables))
+
+
+def approx_top_customers(spark: SparkSession, tables: str) -> DataFrame:
+    return approx.approx_top_customers(kept(spark, tables))
+
+
+# --- upserted stores ------------------------------------------------------------------
+
+
+def current_file_lines(spark: SparkSession, tables: str) -> DataFrame:
+    store = f"{run_folder(spark, 'current_file_lines')}/lines"
+    upserts.upsert_file_lines(spark, store, lines(spark, tables))
+    return upserts.read_current_lines(spark, store)
+
+
+def file_summary_upsert(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_folder(spark, "file_summary_upsert")
+    upserts.upsert_file_summaries(spark, f"{out}/lines", f"{out}/summaries", lines(spark, tables))
+    return upserts.read_file_summaries(spark, f"{out}/summaries")

@@ -32,15 +32,25 @@ def summarize(
     batch: str | None = None,
     include_removed: bool = False,
     on_error: str = "fail",
+    keep: Column | None = None,
+    month: Column | None = None,
 ) -> DataFrame:
     """Summary of ``lines`` per batch column (or overall when ``batch`` is None).
 
     With ``include_removed`` the input is *all* loaded lines: removed lines
     contribute only to the ``total`` grain's ``lines`` counter. Otherwise the
-    input must already be clean. ``revenue`` stays an exact decimal.
+    input must already be clean. ``keep`` overrides the cleaning predicate
+    and ``month`` the month expression (by default read from the
+    ``invoice_date`` text). ``revenue`` stays an exact decimal.
     """
-    kept = F.coalesce(X.is_kept(), F.lit(False)) if include_removed else F.lit(True)
-    month = F.when(kept, X.invoice_month("invoice_date", on_error))
+    if keep is not None:
+        kept = F.coalesce(keep, F.lit(False))
+    elif include_removed:
+        kept = F.coalesce(X.is_kept(), F.lit(False))
+    else:
+        kept = F.lit(True)
+    month_expr = month if month is not None else X.invoice_month("invoice_date", on_error)
+    month = F.when(kept, month_expr)
     every = F.array(
         _entry("total", F.lit("")),
         _entry("invoice", F.col("invoice")),

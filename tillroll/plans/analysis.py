@@ -153,6 +153,41 @@ def analyze_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     return analyze_summary(merged, out_dir)
 
 
+def analyze_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
+    """Whole job over ingested CSV records (see ``sources.csv_files``).
+
+    Quarantined records count as loaded and removed; kept lines are the
+    typed lines passing the cleaning rules, and months come from the typed
+    ``invoice_time``.
+    """
+    kept = (F.col("status") == "ok") & X.is_kept()
+    summary = S.summarize(ingested, keep=kept, month=X.month_of("invoice_time"))
+    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
+    merged = ingested.sparkSession.read.parquet(f"{out_dir}/summary")
+    quarantined = ingested.filter(F.col("status") == "quarantined").agg(
+        F.count(F.lit(1)).alias("rows_quarantined")
+    )
+    r = results(merged)
+    from tillroll.plans import reports
+
+    reports.write_report(r, f"{out_dir}/report")
+    reports.write_tables(r, f"{out_dir}/tables")
+    return sections(r, extra_counts=[_scalar(quarantined, "rows_quarantined")])
+
+
+def analyze_files(spark, root: str, out_dir: str) -> DataFrame:
+    """Whole job over delivered CSV files under ``root``: ingest (typed lines
+    and quarantine), clean once, summarise once, write the report and the
+    result tables, and return the sections."""
+    from tillroll.sources import csv_files
+
+    csv_files.write_ingest(
+        csv_files.typed_transactions(csv_files.csv_scan(spark, root), keep_raw=True),
+        f"{out_dir}/ingest",
+    )
+    return analyze_ingested(csv_files.read_ingest(spark, f"{out_dir}/ingest"), out_dir)
+
+
 # Reference SQL (DuckDB) over a view named ``invoice_lines``.
 def _sections_sql(with_counts: bool) -> str:
     from tillroll.operators.cleaning import KEPT_LINES_SQL

@@ -122,46 +122,101 @@ ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 SLASH_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
 
+def is_iso_form(text: str | Column) -> Column:
+    """Text matches ``yyyy-MM-dd HH:mm:ss``."""
+    return _col(text).rlike(ISO_DATE_PATTERN)
+
+
+def is_slash_form(text: str | Column) -> Column:
+    """Text matches ``M/d/yyyy H:mm`` (one- or two-digit month, day, hour)."""
+    return _col(text).rlike(SLASH_DATE_PATTERN)
+
+
 def _int(c: Column) -> Column:
-    return c.try_cast("int")
+    # Only applied to text already known to be digits, so the cast cannot fail.
+    return c.cast("int")
 
 
-def try_parse_invoice_time(text: str | Column = "invoice_date") -> Column:
-    """Wall-clock ``timestamp_ntz`` of a date text, or null if unreadable."""
-    t = _col(text)
-    iso = F.try_make_timestamp_ntz(
-        _int(F.substring(t, 1, 4)),
-        _int(F.substring(t, 6, 2)),
-        _int(F.substring(t, 9, 2)),
-        _int(F.substring(t, 12, 2)),
-        _int(F.substring(t, 15, 2)),
-        _int(F.substring(t, 18, 2)),
+def _iso_parts(t: Column) -> list[Column]:
+    return [F.substring(t, start, size) for start, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+
+
+def _slash_parts(t: Column) -> list[Column]:
+    """Year, month, day, hour, minute of ``M/d/yyyy H:mm`` text."""
+    day_part = F.substring_index(t, " ", 1)
+    time_part = F.substring_index(t, " ", -1)
+    return [
+        F.substring_index(day_part, "/", -1),
+        F.substring_index(day_part, "/", 1),
+        F.substring_index(F.substring_index(day_part, "/", 2), "/", -1),
+        F.substring_index(time_part, ":", 1),
+        F.substring_index(time_part, ":", -1),
+    ]
+
+
+def _unreadable(t: Column, on_error: str) -> Column:
+    if on_error not in ("fail", "null"):
+        raise ValueError("on_error must be 'fail' or 'null'")
+    if on_error == "null":
+        return F.lit(None)
+    return F.when(
+        t.isNotNull(), F.raise_error(F.concat(F.lit("unreadable invoice date: '"), t, F.lit("'")))
     )
-    parts = F.split(t, "[/ :]")
-    slash = F.try_make_timestamp_ntz(
-        _int(F.get(parts, 2)),
-        _int(F.get(parts, 0)),
-        _int(F.get(parts, 1)),
-        _int(F.get(parts, 3)),
-        _int(F.get(parts, 4)),
-        F.lit(0),
+
+
+def _parse(t: Column, on_error: str) -> Column:
+    iso = F.try_make_timestamp_ntz(*[_int(p) for p in _iso_parts(t)])
+    sy, smo, sd, sh, smi = (_int(p) for p in _slash_parts(t))
+    slash = F.try_make_timestamp_ntz(sy, smo, sd, sh, smi, F.lit(0))
+    bad = _unreadable(t, on_error)
+    if on_error == "null":
+        return F.when(is_iso_form(t), iso).when(is_slash_form(t), slash)
+    return (
+        F.when(is_iso_form(t), F.coalesce(iso, bad))
+        .when(is_slash_form(t), F.coalesce(slash, bad))
+        .otherwise(bad)
     )
-    return F.when(t.rlike(ISO_DATE_PATTERN), iso).when(t.rlike(SLASH_DATE_PATTERN), slash)
+
+
+def try_parse_invoice_time(text: str | Column = "invoice_date") -> Column:
+    """Wall-clock ``timestamp_ntz`` of a date text, or null if unreadable."""
+    return _parse(_col(text), "null")
 
 
 def parse_invoice_time(text: str | Column = "invoice_date", on_error: str = "fail") -> Column:
     """Parse a date text; unreadable non-null text fails the job naming the
     value (``on_error="fail"``) or becomes null (``on_error="null"``)."""
-    if on_error not in ("fail", "null"):
-        raise ValueError("on_error must be 'fail' or 'null'")
-    t = _col(text)
-    parsed = try_parse_invoice_time(t)
-    if on_error == "null":
-        return parsed
-    return F.when(
-        parsed.isNull() & t.isNotNull(),
-        F.raise_error(F.concat(F.lit("unreadable invoice date: '"), t, F.lit("'"))),
-    ).otherwise(parsed)
+    return _parse(_col(text), on_error)
+
+
+def _calendar_ok(y: Column, mo: Column, d: Column, h: Column, mi: Column, sec: Column) -> Column:
+    """True when the fields name a real calendar time. Range tests settle
+    almost every line; only days 29 to 31 consult the calendar."""
+    in_range = mo.between(1, 12) & h.between(0, 23) & mi.between(0, 59) & sec.between(0, 59)
+    day_ok = F.when(d.between(1, 28), F.lit(True)).otherwise(
+        F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0)).isNotNull()
+    )
+    return in_range & day_ok
+
+
+def _month(t: Column, on_error: str) -> Column:
+    bad = _unreadable(t, on_error)
+    y, mo, d, h, mi, sec = (_int(p) for p in _iso_parts(t))
+    iso_month = F.when(_calendar_ok(y, mo, d, h, mi, sec), F.substring(t, 1, 7)).otherwise(bad)
+    parts = _slash_parts(t)
+    sy, smo, sd, sh, smi = (_int(p) for p in parts)
+    slash_month = F.when(
+        _calendar_ok(sy, smo, sd, sh, smi, F.lit(0)),
+        F.concat(parts[0], F.lit("-"), F.lpad(parts[1], 2, "0")),
+    ).otherwise(bad)
+    return F.when(is_iso_form(t), iso_month).when(is_slash_form(t), slash_month).otherwise(bad)
+
+
+def try_invoice_month_text(text: str | Column = "invoice_date") -> Column:
+    """``yyyy-MM`` of a readable date text, or null. Same acceptance as
+    ``try_parse_invoice_time``, built from the text without constructing a
+    timestamp -- the per-line hot path of every monthly result."""
+    return _month(_col(text), "null")
 
 
 def month_of(ts: str | Column) -> Column:
@@ -170,7 +225,9 @@ def month_of(ts: str | Column) -> Column:
 
 
 def invoice_month(text: str | Column = "invoice_date", on_error: str = "fail") -> Column:
-    return month_of(parse_invoice_time(text, on_error))
+    """``yyyy-MM`` month of a date text; unreadable text fails the job
+    (``on_error="fail"``) or gives null (``on_error="null"``)."""
+    return _month(_col(text), on_error)
 
 
 # --- labels ---------------------------------------------------------------

@@ -106,15 +106,21 @@ def monthly_revenue_exact(clean: DataFrame, on_error: str = "fail") -> DataFrame
     """Revenue per ``yyyy-MM`` month; lines without a date are left out.
 
     Dates are read only here, after cleaning, so an unreadable date on a
-    removed line never fails the job.
+    removed line never fails the job. Lines of one invoice share a date
+    text, so revenue is first combined per date text (map-side, then one
+    shuffle of the partial sums) and each distinct text is parsed once
+    before the small regroup by month.
     """
-    month = X.invoice_month("invoice_date", on_error)
-    return (
+    per_text = (
         clean.filter(F.col("invoice_date").isNotNull())
-        .select(month.alias("month"), X.line_revenue().alias("revenue"))
-        .filter(F.col("month").isNotNull())
+        .groupBy("invoice_date")
+        .agg(X.money_sum(X.line_revenue()).alias("revenue"))
+    )
+    return (
+        per_text.select(X.invoice_month("invoice_date", on_error).alias("month"), "revenue")
         .groupBy("month")
         .agg(X.money_sum("revenue").alias("monthly_revenue"))
+        .filter(F.col("month").isNotNull())
     )
 
 

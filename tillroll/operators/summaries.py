@@ -15,6 +15,8 @@ its six (grain, key) entries, removed lines only into the ``total`` entry
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from tillroll.functions import expressions as X
 
 SUMMARY_KEYS = ["grain", "key"]
 
+# Internal grain: lines combined under their raw date before months are read.
+DATE_GRAIN = "date"
+
 
 def _entry(grain: str, key: Column) -> Column:
     return F.struct(F.lit(grain).alias("grain"), key.cast("string").alias("key"))
@@ -33,15 +38,21 @@ def summarize(
     include_removed: bool = False,
     on_error: str = "fail",
     keep: Column | None = None,
-    month: Column | None = None,
+    date_key: Column | None = None,
+    month_of_key: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Summary of ``lines`` per batch column (or overall when ``batch`` is None).
 
     With ``include_removed`` the input is *all* loaded lines: removed lines
     contribute only to the ``total`` grain's ``lines`` counter. Otherwise the
-    input must already be clean. ``keep`` overrides the cleaning predicate
-    and ``month`` the month expression (by default read from the
-    ``invoice_date`` text). ``revenue`` stays an exact decimal.
+    input must already be clean. ``keep`` overrides the cleaning predicate.
+    ``revenue`` stays an exact decimal.
+
+    Months are found in two steps: lines are first combined under their raw
+    date (``date_key``, by default the ``invoice_date`` text, shared by all
+    lines of an invoice), then each distinct date is turned into its month
+    (``month_of_key``) and the few resulting rows are regrouped -- one parse
+    per distinct date instead of one per line.
     """
     if keep is not None:
         kept = F.coalesce(keep, F.lit(False))
@@ -49,26 +60,32 @@ def summarize(
         kept = F.coalesce(X.is_kept(), F.lit(False))
     else:
         kept = F.lit(True)
-    month_expr = month if month is not None else X.invoice_month("invoice_date", on_error)
-    month = F.when(kept, month_expr)
+    if date_key is None:
+        date_key = F.col("invoice_date")
+    if month_of_key is None:
+
+        def month_of_key(k: Column) -> Column:
+            return X.invoice_month(k, on_error)
+
     every = F.array(
         _entry("total", F.lit("")),
         _entry("invoice", F.col("invoice")),
         _entry("product", F.col("description")),
         _entry("country", F.col("country")),
         _entry("customer", X.customer_label("customer_id")),
-        _entry("month", month),
+        _entry(DATE_GRAIN, date_key),
     )
     entries = F.when(kept, every).otherwise(F.array(_entry("total", F.lit(""))))
-    group = ([batch] if batch else []) + SUMMARY_KEYS
+    by_batch = [batch] if batch else []
+    group = by_batch + SUMMARY_KEYS
     exploded = lines.select(
-        *([F.col(batch)] if batch else []),
+        *[F.col(b) for b in by_batch],
         F.when(kept, F.col("quantity")).alias("quantity"),
         F.when(kept, X.line_revenue()).alias("revenue"),
         kept.alias("kept"),
         F.explode(entries).alias("e"),
     ).select(
-        *([batch] if batch else []),
+        *by_batch,
         F.col("e.grain").alias("grain"),
         F.col("e.key").alias("key"),
         "quantity",
@@ -76,12 +93,26 @@ def summarize(
         "kept",
     )
     exploded = exploded.filter((F.col("grain") == "total") | F.col("key").isNotNull())
-    return exploded.groupBy(*group).agg(
+    first = exploded.groupBy(*group).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(X.money_sum("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if("kept").cast("bigint").alias("kept_lines"),
     )
+    months = (
+        first.filter(F.col("grain") == DATE_GRAIN)
+        .select(*by_batch, F.lit("month").alias("grain"), month_of_key(F.col("key")).alias("key"),
+                "units", "revenue", "lines", "kept_lines")
+        .groupBy(*group)
+        .agg(
+            F.sum("units").cast("bigint").alias("units"),
+            X.money_sum("revenue").alias("revenue"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("kept_lines").cast("bigint").alias("kept_lines"),
+        )
+        .filter(F.col("key").isNotNull())
+    )
+    return first.filter(F.col("grain") != DATE_GRAIN).unionByName(months)
 
 
 def merge(summaries: DataFrame) -> DataFrame:

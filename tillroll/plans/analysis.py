@@ -161,7 +161,12 @@ def analyze_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
     ``invoice_time``.
     """
     kept = (F.col("status") == "ok") & X.is_kept()
-    summary = S.summarize(ingested, keep=kept, month=X.month_of("invoice_time"))
+    summary = S.summarize(
+        ingested,
+        keep=kept,
+        date_key=F.col("invoice_time").cast("string"),
+        month_of_key=lambda k: F.substring(k, 1, 7),
+    )
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
     merged = ingested.sparkSession.read.parquet(f"{out_dir}/summary")
     quarantined = ingested.filter(F.col("status") == "quarantined").agg(

@@ -7,6 +7,8 @@ zone or on ANSI mode: parsing uses ``try_*`` forms and explicit guards.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -98,6 +100,35 @@ def line_revenue(quantity: str | Column = "quantity", price: str | Column = "pri
     return (_col(quantity).cast(QUANTITY_TYPE) * price_decimal(price)).cast(MONEY_TYPE)
 
 
+MICROS_PER_UNIT = 1_000_000
+
+
+def revenue_micros(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
+    """Exact line revenue in millionths of the currency unit, decimal(38, 0).
+
+    Fast path on longs: the price in millionths (exact for prices with up to
+    six decimal places, as ``price_decimal``) times the quantity, with
+    overflow detected by ``try_multiply``; a product beyond a long falls back
+    to decimal arithmetic. Null when quantity or price is null or NaN.
+    """
+    q, p = _col(quantity), _col(price)
+    price_micros = F.when(~F.isnan(p), F.round(p * F.lit(float(MICROS_PER_UNIT)))).try_cast("bigint")
+    fast = F.try_multiply(q, price_micros)
+    exact = (line_revenue(q, p) * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)")
+    return F.coalesce(fast.cast("decimal(38,0)"), exact)
+
+
+def sum_micros(c: str | Column) -> Column:
+    """Sum of revenue millionths as exact money, decimal(38, 6)."""
+    return (F.sum(_col(c)) * F.lit(Decimal("0.000001"))).cast(MONEY_TYPE)
+
+
+def sum_revenue(where: Column | None = None) -> Column:
+    """Exact revenue of the rows in a group (only those where ``where`` holds)."""
+    micros = revenue_micros()
+    return sum_micros(micros if where is None else F.when(where, micros))
+
+
 def money_sum(c: str | Column) -> Column:
     """Exact sum of decimal money, independent of partitioning."""
     return F.sum(_col(c)).cast(MONEY_TYPE)

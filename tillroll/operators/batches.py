@@ -38,7 +38,7 @@ def batch_invoice_sums(clean: DataFrame, batch: str = BATCH) -> DataFrame:
     return (
         clean.filter(F.col("invoice").isNotNull())
         .groupBy(batch, "invoice")
-        .agg(X.money_sum(X.line_revenue()).alias("revenue"))
+        .agg(X.sum_revenue().alias("revenue"))
     )
 
 

@@ -39,7 +39,7 @@ def line_revenue(lines: DataFrame) -> DataFrame:
 
 def total_revenue(clean: DataFrame) -> DataFrame:
     """One row: the revenue of all kept lines, 0 when nothing is kept."""
-    total = F.coalesce(X.money_sum(X.line_revenue()), F.lit(0).cast("decimal(38,6)"))
+    total = F.coalesce(X.sum_revenue(), F.lit(0).cast("decimal(38,6)"))
     return clean.agg(X.as_double(total).alias("total_revenue"))
 
 
@@ -48,7 +48,7 @@ def invoice_revenue(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("invoice").isNotNull())
         .groupBy("invoice")
-        .agg(X.money_sum(X.line_revenue()).alias("revenue"))
+        .agg(X.sum_revenue().alias("revenue"))
     )
 
 
@@ -78,7 +78,7 @@ def country_revenue_exact(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(X.money_sum(X.line_revenue()).alias("total_revenue"))
+        .agg(X.sum_revenue().alias("total_revenue"))
     )
 
 
@@ -92,7 +92,7 @@ def customer_spend_exact(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(X.money_sum(X.line_revenue()).alias("total_spent"))
+        .agg(X.sum_revenue().alias("total_spent"))
     )
 
 
@@ -114,7 +114,7 @@ def monthly_revenue_exact(clean: DataFrame, on_error: str = "fail") -> DataFrame
     per_text = (
         clean.filter(F.col("invoice_date").isNotNull())
         .groupBy("invoice_date")
-        .agg(X.money_sum(X.line_revenue()).alias("revenue"))
+        .agg(X.sum_revenue().alias("revenue"))
     )
     return (
         per_text.select(X.invoice_month("invoice_date", on_error).alias("month"), "revenue")
@@ -197,7 +197,7 @@ def headline_exact(lines: DataFrame) -> DataFrame:
     per_invoice = lines.groupBy("invoice").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(kept).alias("k"),
-        X.money_sum(F.when(kept, X.line_revenue())).alias("rev"),
+        X.sum_revenue(kept).alias("rev"),
     )
     is_order = F.col("invoice").isNotNull() & (F.col("k") > 0)
     return per_invoice.agg(

@@ -81,7 +81,7 @@ def summarize(
     exploded = lines.select(
         *[F.col(b) for b in by_batch],
         F.when(kept, F.col("quantity")).alias("quantity"),
-        F.when(kept, X.line_revenue()).alias("revenue"),
+        F.when(kept, X.revenue_micros()).alias("revenue"),
         kept.alias("kept"),
         F.explode(entries).alias("e"),
     ).select(
@@ -95,24 +95,32 @@ def summarize(
     exploded = exploded.filter((F.col("grain") == "total") | F.col("key").isNotNull())
     first = exploded.groupBy(*group).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
-        F.coalesce(X.money_sum("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
+        F.coalesce(X.sum_micros("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if("kept").cast("bigint").alias("kept_lines"),
     )
-    months = (
-        first.filter(F.col("grain") == DATE_GRAIN)
-        .select(*by_batch, F.lit("month").alias("grain"), month_of_key(F.col("key")).alias("key"),
-                "units", "revenue", "lines", "kept_lines")
-        .groupBy(*group)
+    # Turn each distinct date into its month and regroup. The regroup runs
+    # over the (much smaller) aggregated rows; other grains pass unchanged.
+    is_date = F.col("grain") == DATE_GRAIN
+    regrouped = first.select(
+        *by_batch,
+        F.when(is_date, F.lit("month")).otherwise(F.col("grain")).alias("grain"),
+        F.when(is_date, month_of_key(F.col("key"))).otherwise(F.col("key")).alias("key"),
+        "units",
+        "revenue",
+        "lines",
+        "kept_lines",
+    )
+    return (
+        regrouped.groupBy(*group)
         .agg(
             F.sum("units").cast("bigint").alias("units"),
             X.money_sum("revenue").alias("revenue"),
             F.sum("lines").cast("bigint").alias("lines"),
             F.sum("kept_lines").cast("bigint").alias("kept_lines"),
         )
-        .filter(F.col("key").isNotNull())
+        .filter((F.col("grain") == "total") | F.col("key").isNotNull())
     )
-    return first.filter(F.col("grain") != DATE_GRAIN).unionByName(months)
 
 
 def merge(summaries: DataFrame) -> DataFrame:

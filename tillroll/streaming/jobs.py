@@ -66,7 +66,7 @@ def _row_accounting(lines: DataFrame) -> DataFrame:
 
 
 def _total_revenue(lines: DataFrame) -> DataFrame:
-    return cleaning.clean_transactions(lines).agg(X.money_sum(X.line_revenue()).alias("total_revenue"))
+    return cleaning.clean_transactions(lines).agg(X.sum_revenue().alias("total_revenue"))
 
 
 RUNNING = {
@@ -164,16 +164,16 @@ def start_avg_order_value(stream: DataFrame, table: str, checkpoint: str, once:
     """
     kept = cleaning.clean_transactions(stream).filter(F.col("invoice").isNotNull())
     firsts = kept.dropDuplicates(["invoice"]).select(
-        F.lit(1).cast("bigint").alias("new_invoices"), F.lit(0).cast("decimal(38,6)").alias("revenue")
+        F.lit(1).cast("bigint").alias("new_invoices"), F.lit(0).cast("decimal(38,0)").alias("revenue")
     )
     amounts = kept.select(
-        F.lit(0).cast("bigint").alias("new_invoices"), X.line_revenue().alias("revenue")
+        F.lit(0).cast("bigint").alias("new_invoices"), X.revenue_micros().alias("revenue")
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         delta = batch.agg(
             F.coalesce(F.sum("new_invoices"), F.lit(0)).cast("bigint").alias("new_invoices"),
-            F.coalesce(X.money_sum("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
+            F.coalesce(X.sum_micros("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
         )
         changelog.epoch_writer(table)(delta, epoch_id)
 

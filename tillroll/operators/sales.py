@@ -124,6 +124,18 @@ def monthly_revenue_exact(clean: DataFrame, on_error: str = "fail") -> DataFrame
     )
 
 
+def monthly_revenue_per_line(clean: DataFrame, on_error: str = "fail") -> DataFrame:
+    """As ``monthly_revenue_exact`` in one aggregation, reading each line's
+    month; the form a streaming aggregation needs (one stateful step)."""
+    month = X.invoice_month("invoice_date", on_error)
+    return (
+        clean.filter(F.col("invoice_date").isNotNull())
+        .groupBy(month.alias("month"))
+        .agg(X.sum_revenue().alias("monthly_revenue"))
+        .filter(F.col("month").isNotNull())
+    )
+
+
 def monthly_revenue(clean: DataFrame, on_error: str = "fail") -> DataFrame:
     return monthly_revenue_exact(clean, on_error).select(
         "month", X.as_double("monthly_revenue").alias("monthly_revenue")

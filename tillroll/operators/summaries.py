@@ -40,6 +40,7 @@ def summarize(
     keep: Column | None = None,
     date_key: Column | None = None,
     month_of_key: Callable[[Column], Column] | None = None,
+    months_per_line: bool = False,
 ) -> DataFrame:
     """Summary of ``lines`` per batch column (or overall when ``batch`` is None).
 
@@ -52,7 +53,9 @@ def summarize(
     date (``date_key``, by default the ``invoice_date`` text, shared by all
     lines of an invoice), then each distinct date is turned into its month
     (``month_of_key``) and the few resulting rows are regrouped -- one parse
-    per distinct date instead of one per line.
+    per distinct date instead of one per line. ``months_per_line`` reads
+    each line's month instead, in a single aggregation (the form a streaming
+    aggregation needs).
     """
     if keep is not None:
         kept = F.coalesce(keep, F.lit(False))
@@ -73,7 +76,10 @@ def summarize(
         _entry("product", F.col("description")),
         _entry("country", F.col("country")),
         _entry("customer", X.customer_label("customer_id")),
-        _entry(DATE_GRAIN, date_key),
+        _entry(
+            "month" if months_per_line else DATE_GRAIN,
+            F.when(kept, month_of_key(date_key)) if months_per_line else date_key,
+        ),
     )
     entries = F.when(kept, every).otherwise(F.array(_entry("total", F.lit(""))))
     by_batch = [batch] if batch else []
@@ -99,6 +105,8 @@ def summarize(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if("kept").cast("bigint").alias("kept_lines"),
     )
+    if months_per_line:
+        return first
     # Turn each distinct date into its month and regroup. The regroup runs
     # over the (much smaller) aggregated rows; other grains pass unchanged.
     is_date = F.col("grain") == DATE_GRAIN

@@ -90,7 +90,7 @@ RUNNING = {
     "monthly_revenue": (
         "month string, monthly_revenue decimal(38,6)",
         ["month"],
-        lambda s: sales.monthly_revenue_exact(cleaning.clean_transactions(s)),
+        lambda s: sales.monthly_revenue_per_line(cleaning.clean_transactions(s)),
     ),
     "invoice_totals": (
         "invoice string, revenue decimal(38,6)",
@@ -100,7 +100,7 @@ RUNNING = {
     "sales_summary": (
         "grain string, key string, units bigint, revenue decimal(38,6), lines bigint, kept_lines bigint",
         ["grain", "key"],
-        lambda s: S.summarize(s, include_removed=True),
+        lambda s: S.summarize(s, include_removed=True, months_per_line=True),
     ),
 }
 

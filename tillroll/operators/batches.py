@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import expressions as X
 from tillroll.operators import summaries as S
 from tillroll.operators.cleaning import KEPT_LINES_SQL
+from tillroll.operators.partitioning import spread_small_input
 from tillroll.operators.sales import KEPT_REVENUE_SQL, MONTH_SQL_EXPR
 from tillroll.plans import analysis
 
@@ -97,7 +98,7 @@ def write_batch_summaries(clean: DataFrame, folder: str, batch: str = BATCH) ->
     so rerunning a batch replaces that batch's summary and leaves the others.
     """
     (
-        summarize_batches(clean, batch)
+        summarize_batches(spread_small_input(clean), batch)
         .repartition("batch")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -1,0 +1,21 @@
+"""Keeping every core busy on inputs that split into too few tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the default parallelism when the input plan
+    yields fewer partitions than that.
+
+    A small input stored as one Parquet row group is read by a single task,
+    and everything up to the first shuffle -- exploding lines into summary
+    entries, reading dates, exact sums -- would run on one core. Large inputs
+    split into many tasks at the scan and are returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -98,15 +98,18 @@ def summarize(
         "revenue",
         "kept",
     )
-    exploded = exploded.filter((F.col("grain") == "total") | F.col("key").isNotNull())
+    all_kept = keep is None and not include_removed
+    counted = F.count(F.lit(1)).cast("bigint")
+    # Null keys (a line without a customer, say) form one group per grain,
+    # dropped after aggregation rather than tested on every exploded row.
     first = exploded.groupBy(*group).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(X.sum_micros("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if("kept").cast("bigint").alias("kept_lines"),
+        counted.alias("lines"),
+        (counted if all_kept else F.count_if("kept").cast("bigint")).alias("kept_lines"),
     )
     if months_per_line:
-        return first
+        return first.filter((F.col("grain") == "total") | F.col("key").isNotNull())
     # Turn each distinct date into its month and regroup. The regroup runs
     # over the (much smaller) aggregated rows; other grains pass unchanged.
     is_date = F.col("grain") == DATE_GRAIN

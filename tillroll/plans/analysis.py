@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import expressions as X
 from tillroll.operators import summaries as S
+from tillroll.operators.partitioning import spread_small_input
 from tillroll.operators.sales import rank_all, top_n
 
 
@@ -130,7 +131,8 @@ def summary_store(lines: DataFrame, path: str, on_error: str = "fail") -> DataFr
     Storing the (small) summary cuts the lineage: the report, the exported
     tables and the returned sections all read it instead of rescanning lines.
     """
-    S.summarize(lines, include_removed=True, on_error=on_error).write.mode("overwrite").parquet(path)
+    spread = spread_small_input(lines)
+    S.summarize(spread, include_removed=True, on_error=on_error).write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

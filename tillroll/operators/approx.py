@@ -91,7 +91,8 @@ def approx_top_products(clean: DataFrame, n: int = 10, capacity: int = DEFAULT_C
 
 
 def approx_top_customers(clean: DataFrame, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    summary = heavy_hitter_summary(clean, "customer_id", X.line_revenue(), "bigint", capacity)
+    spend = X.revenue_micros().cast("double") / F.lit(float(X.MICROS_PER_UNIT))
+    summary = heavy_hitter_summary(clean, "customer_id", spend, "bigint", capacity)
     return heavy_hitters(summary, "customer_id", n).select(
         "customer_id", F.col("estimate").alias("spent")
     )

@@ -96,10 +96,12 @@ def write_batch_summaries(clean: DataFrame, folder: str, batch: str = BATCH) ->
 
     Dynamic partition overwrite replaces exactly the batches being written,
     so rerunning a batch replaces that batch's summary and leaves the others.
+    Range partitioning keeps a batch's rows together yet lets a batch with a
+    large share of the data be written by several tasks.
     """
     (
         summarize_batches(spread_small_input(clean), batch)
-        .repartition("batch")
+        .repartitionByRange("batch", "grain", "key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")

@@ -1,4 +1,4 @@
-"""Each invoice-lines job against its DuckDB reference SQL at sf0.01."""
+"""Each invoice-lines job against its DuckDB equivalent SQL at sf0.01."""
 
 from __future__ import annotations
 
@@ -39,5 +39,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_equivalent_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck(sf001, sql))

@@ -98,7 +98,7 @@ def approx_top_customers(clean: DataFrame, n: int = 10, capacity: int = DEFAULT_
     )
 
 
-# Reference SQL (DuckDB): the exact values the estimates approximate.
+# Equivalent SQL (DuckDB): the exact values the estimates approximate.
 EXACT_INVOICE_COUNT_SQL = """
 SELECT CAST(COUNT(DISTINCT invoice) AS DOUBLE) AS invoices FROM invoice_lines
 WHERE (invoice IS NULL OR NOT starts_with(invoice, 'C'))

@@ -129,7 +129,7 @@ def merge_summaries(stored: DataFrame) -> DataFrame:
     return analysis.sections(analysis.results(S.merge(stored), with_counts=False))
 
 
-# Reference SQL (DuckDB) over a view named ``invoice_lines``.
+# Equivalent SQL (DuckDB) over a view named ``invoice_lines``.
 BATCH_ROW_ACCOUNTING_SQL = """
 SELECT file_name AS batch, CAST(COUNT(*) AS BIGINT) AS loaded,
        CAST(COUNT(*) FILTER (WHERE COALESCE((invoice IS NULL OR NOT starts_with(invoice, 'C'))

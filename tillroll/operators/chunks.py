@@ -122,7 +122,7 @@ def merge_stored_chunk_results(chunks: DataFrame, n: int = 10) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) over a view named ``chunk_results``.
+# Equivalent SQL (DuckDB) over a view named ``chunk_results``.
 LATEST_CHUNK_RESULTS_SQL = """
 SELECT chunk_id, batch_no, chunk_no, computed_at, total_revenue, avg_order_value,
        top_products, revenue_by_country, active_customers, monthly_sales

@@ -88,7 +88,7 @@ def write_rejected_lines(lines: DataFrame, path: str) -> DataFrame:
     return lines.sparkSession.read.parquet(path)
 
 
-# Reference SQL (DuckDB) over a view named ``invoice_lines``.
+# Equivalent SQL (DuckDB) over a view named ``invoice_lines``.
 KEPT_LINES_SQL = """
 SELECT * FROM invoice_lines
 WHERE (invoice IS NULL OR NOT starts_with(invoice, 'C'))

@@ -260,7 +260,7 @@ def customer_label(lines: DataFrame) -> DataFrame:
     return ids.select("customer_id", X.customer_label("customer_id").alias("label"))
 
 
-# Reference SQL (DuckDB) over a view named ``invoice_lines``.
+# Equivalent SQL (DuckDB) over a view named ``invoice_lines``.
 REVENUE_SQL_EXPR = "CAST(quantity AS DECIMAL(19,0)) * CAST(price AS DECIMAL(18,6))"
 
 KEPT_REVENUE_SQL = f"SELECT *, {REVENUE_SQL_EXPR} AS rev FROM ({KEPT_LINES_SQL})"

@@ -195,7 +195,7 @@ def analyze_files(spark, root: str, out_dir: str) -> DataFrame:
     return analyze_ingested(csv_files.read_ingest(spark, f"{out_dir}/ingest"), out_dir)
 
 
-# Reference SQL (DuckDB) over a view named ``invoice_lines``.
+# Equivalent SQL (DuckDB) over a view named ``invoice_lines``.
 def _sections_sql(with_counts: bool) -> str:
     from tillroll.operators.cleaning import KEPT_LINES_SQL
     from tillroll.operators.sales import KEPT_REVENUE_SQL, MONTH_SQL_EXPR

@@ -8,6 +8,7 @@ sub-folder so that runs never overwrite each other.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,18 @@ from tillroll.schema import LINE_SCHEMA
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if none is configured."""
+    """The session's checkpoint folder.
+
+    When none is configured and the session runs in local mode (one machine,
+    so its disk is the shared storage), a fresh temporary folder is set as
+    the checkpoint folder. On a cluster an unset folder is an error: a
+    machine-local folder would not be visible to other executors.
+    """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (shared storage) "

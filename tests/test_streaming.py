@@ -55,3 +55,20 @@ def test_running_sums_and_average_survive_restarts(spark, tmp_path):
     current = sorted((r["file_name"], r["row_no"], r["invoice"]) for r in
                      spark.read.parquet(str(base / "cur" / "t")).collect())
     assert current == [("a", 1, "4"), ("b", 1, "1")]
+
+
+def test_snapshots_keep_the_current_table(spark, tmp_path):
+    from tillroll.streaming import changelog
+
+    source, base = str(tmp_path / "in"), tmp_path
+    table, ck = str(base / "t"), str(base / "ck")
+    waves = _waves(spark)
+    waves[0].write.parquet(f"{source}/wave-0")
+    jobs.run(jobs.start_running("invoice_totals", jobs.line_stream(spark, source, 1), table, ck))
+    ddl, keys, _ = jobs.RUNNING["invoice_totals"]
+    upto = changelog.compact(spark, table, ddl, keys)
+    assert upto is not None and changelog.newest_snapshot(spark, table) == upto
+    waves[1].write.parquet(f"{source}/wave-1")
+    jobs.run(jobs.start_running("invoice_totals", jobs.line_stream(spark, source, 1), table, ck))
+    got = {r[0]: r[1] for r in jobs.keyed_result(spark, "invoice_totals", table).collect()}
+    assert got == {"1": 9.0, "2": 1.0, "4": 3.0}

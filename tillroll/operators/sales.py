@@ -106,34 +106,19 @@ def monthly_revenue_exact(clean: DataFrame, on_error: str = "fail") -> DataFrame
     """Revenue per ``yyyy-MM`` month; lines without a date are left out.
 
     Dates are read only here, after cleaning, so an unreadable date on a
-    removed line never fails the job. Lines of one invoice share a date
-    text, so revenue is first combined per date text (map-side, then one
-    shuffle of the partial sums) and each distinct text is parsed once
-    before the small regroup by month.
+    removed line never fails the job. One aggregation: each dated line's
+    month is read with plain string functions and combined map-side.
     """
-    per_text = (
-        clean.filter(F.col("invoice_date").isNotNull())
-        .groupBy("invoice_date")
-        .agg(X.sum_revenue().alias("revenue"))
-    )
-    return (
-        per_text.select(X.invoice_month("invoice_date", on_error).alias("month"), "revenue")
-        .groupBy("month")
-        .agg(X.money_sum("revenue").alias("monthly_revenue"))
-        .filter(F.col("month").isNotNull())
-    )
-
-
-def monthly_revenue_per_line(clean: DataFrame, on_error: str = "fail") -> DataFrame:
-    """As ``monthly_revenue_exact`` in one aggregation, reading each line's
-    month; the form a streaming aggregation needs (one stateful step)."""
     month = X.invoice_month("invoice_date", on_error)
-    return (
+    grouped = (
         clean.filter(F.col("invoice_date").isNotNull())
         .groupBy(month.alias("month"))
         .agg(X.sum_revenue().alias("monthly_revenue"))
-        .filter(F.col("month").isNotNull())
     )
+    # With on_error="fail" every dated line has a month, so there is no null
+    # group to drop (a filter on the month would be pushed below the
+    # aggregate and read every date twice).
+    return grouped if on_error == "fail" else grouped.filter(F.col("month").isNotNull())
 
 
 def monthly_revenue(clean: DataFrame, on_error: str = "fail") -> DataFrame:

@@ -15,8 +15,6 @@ its six (grain, key) entries, removed lines only into the ``total`` entry
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +22,6 @@ from tillroll.functions import expressions as X
 
 SUMMARY_KEYS = ["grain", "key"]
 
-# Internal grain: lines combined under their raw date before months are read.
-DATE_GRAIN = "date"
-
 
 def _entry(grain: str, key: Column) -> Column:
     return F.struct(F.lit(grain).alias("grain"), key.cast("string").alias("key"))
@@ -38,24 +33,16 @@ def summarize(
     include_removed: bool = False,
     on_error: str = "fail",
     keep: Column | None = None,
-    date_key: Column | None = None,
-    month_of_key: Callable[[Column], Column] | None = None,
-    months_per_line: bool = False,
+    month: Column | None = None,
 ) -> DataFrame:
     """Summary of ``lines`` per batch column (or overall when ``batch`` is None).
 
     With ``include_removed`` the input is *all* loaded lines: removed lines
     contribute only to the ``total`` grain's ``lines`` counter. Otherwise the
-    input must already be clean. ``keep`` overrides the cleaning predicate.
-    ``revenue`` stays an exact decimal.
-
-    Months are found in two steps: lines are first combined under their raw
-    date (``date_key``, by default the ``invoice_date`` text, shared by all
-    lines of an invoice), then each distinct date is turned into its month
-    (``month_of_key``) and the few resulting rows are regrouped -- one parse
-    per distinct date instead of one per line. ``months_per_line`` reads
-    each line's month instead, in a single aggregation (the form a streaming
-    aggregation needs).
+    input must already be clean. ``keep`` overrides the cleaning predicate
+    and ``month`` the month expression (by default read from the
+    ``invoice_date`` text, only for kept lines). ``revenue`` stays an exact
+    decimal. One aggregation, so the same code serves streaming jobs.
     """
     if keep is not None:
         kept = F.coalesce(keep, F.lit(False))
@@ -63,27 +50,17 @@ def summarize(
         kept = F.coalesce(X.is_kept(), F.lit(False))
     else:
         kept = F.lit(True)
-    if date_key is None:
-        date_key = F.col("invoice_date")
-    if month_of_key is None:
-
-        def month_of_key(k: Column) -> Column:
-            return X.invoice_month(k, on_error)
-
+    month_expr = month if month is not None else X.invoice_month("invoice_date", on_error)
     every = F.array(
         _entry("total", F.lit("")),
         _entry("invoice", F.col("invoice")),
         _entry("product", F.col("description")),
         _entry("country", F.col("country")),
         _entry("customer", X.customer_label("customer_id")),
-        _entry(
-            "month" if months_per_line else DATE_GRAIN,
-            F.when(kept, month_of_key(date_key)) if months_per_line else date_key,
-        ),
+        _entry("month", month_expr),
     )
     entries = F.when(kept, every).otherwise(F.array(_entry("total", F.lit(""))))
     by_batch = [batch] if batch else []
-    group = by_batch + SUMMARY_KEYS
     exploded = lines.select(
         *[F.col(b) for b in by_batch],
         F.when(kept, F.col("quantity")).alias("quantity"),
@@ -100,38 +77,14 @@ def summarize(
     )
     all_kept = keep is None and not include_removed
     counted = F.count(F.lit(1)).cast("bigint")
-    # Null keys (a line without a customer, say) form one group per grain,
-    # dropped after aggregation rather than tested on every exploded row.
-    first = exploded.groupBy(*group).agg(
+    summary = exploded.groupBy(*by_batch, *SUMMARY_KEYS).agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(X.sum_micros("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
         counted.alias("lines"),
         (counted if all_kept else F.count_if("kept").cast("bigint")).alias("kept_lines"),
     )
-    if months_per_line:
-        return first.filter((F.col("grain") == "total") | F.col("key").isNotNull())
-    # Turn each distinct date into its month and regroup. The regroup runs
-    # over the (much smaller) aggregated rows; other grains pass unchanged.
-    is_date = F.col("grain") == DATE_GRAIN
-    regrouped = first.select(
-        *by_batch,
-        F.when(is_date, F.lit("month")).otherwise(F.col("grain")).alias("grain"),
-        F.when(is_date, month_of_key(F.col("key"))).otherwise(F.col("key")).alias("key"),
-        "units",
-        "revenue",
-        "lines",
-        "kept_lines",
-    )
-    return (
-        regrouped.groupBy(*group)
-        .agg(
-            F.sum("units").cast("bigint").alias("units"),
-            X.money_sum("revenue").alias("revenue"),
-            F.sum("lines").cast("bigint").alias("lines"),
-            F.sum("kept_lines").cast("bigint").alias("kept_lines"),
-        )
-        .filter((F.col("grain") == "total") | F.col("key").isNotNull())
-    )
+    # A null key (a line without a customer, say) gives no row for that grain.
+    return summary.filter((F.col("grain") == "total") | F.col("key").isNotNull())
 
 
 def merge(summaries: DataFrame) -> DataFrame:

@@ -20,11 +20,6 @@ from tillroll.functions import expressions as X
 from tillroll.operators.cleaning import KEPT_LINES_SQL
 
 
-def with_revenue(lines: DataFrame) -> DataFrame:
-    """Add the exact line revenue (decimal) as ``revenue``."""
-    return lines.withColumn("revenue", X.line_revenue())
-
-
 def line_revenue(lines: DataFrame) -> DataFrame:
     """Every loaded line (no cleaning) with its revenue as a double."""
     return lines.select(
@@ -56,15 +51,11 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
     return invoice_revenue(clean).select("invoice", X.as_double("revenue").alias("revenue"))
 
 
-def mean_invoice_total(invoice_sums: DataFrame, column: str = "revenue") -> Column:
-    """Exact mean of invoice totals; null over no invoices."""
-    return F.try_divide(F.sum(column), F.count(F.lit(1)))
-
-
 def avg_order_value(clean: DataFrame) -> DataFrame:
     """One row: mean revenue per invoice (each invoice counted once)."""
     sums = invoice_revenue(clean)
-    return sums.agg(X.as_double(mean_invoice_total(sums)).alias("avg_order_value"))
+    mean = F.try_divide(F.sum("revenue"), F.count(F.lit(1)))
+    return sums.agg(X.as_double(mean).alias("avg_order_value"))
 
 
 def product_units(clean: DataFrame) -> DataFrame:

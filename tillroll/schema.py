@@ -77,9 +77,6 @@ TYPED_COLUMNS = [
     "country",
 ]
 
-# Grains of a mergeable summary table.
-GRAINS = ["total", "invoice", "product", "country", "customer", "month"]
-
 # Display headers of the four ranked result tables: (label, amount).
 DISPLAY_HEADERS = {
     "top_products": ("Description", "Total Quantity"),
@@ -100,6 +97,3 @@ REPORT_TITLES = {
 # Labels of the two headline rows of the report's totals section.
 TOTAL_REVENUE_LABEL = "Total Revenue (£)"
 AVG_ORDER_VALUE_LABEL = "Average Order Value (£)"
-
-SECTIONS_DDL = "section string, key string, value double"
-SUMMARY_DDL = "batch string, grain string, key string, units bigint, revenue double"

@@ -46,10 +46,6 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables, name))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Invoice lines stored as Parquet, with the declared column types."""
     return spark.read.schema(LINE_SCHEMA).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime
 
 from pyspark.sql import functions as F
@@ -88,19 +90,15 @@ def test_merge_counts_every_stored_row(spark):
     assert long.filter("grain = 'product'").filter(F.col("revenue").isNotNull()).count() == 0
 
 
-def test_heavy_hitters_respect_their_error_bound(spark):
-    # Many light keys and a few heavy ones, split over partitions, with a
-    # capacity small enough that partitions must drop keys.
-    rows = [{"customer_id": 1000 + (i % 400), "quantity": 1, "price": 1.0} for i in range(4000)]
-    rows += [{"customer_id": k, "quantity": 50 * k, "price": 1.0} for k in range(1, 6) for _ in range(4)]
-    clean = cleaning.clean_transactions(make_lines(spark, rows)).repartition(4)
-    summary = approx.heavy_hitter_summary(clean, "customer_id", "quantity", "bigint", capacity=16)
-    bound = approx.error_bound(summary).collect()[0][0]
-    top = {r[0]: r[1] for r in approx.heavy_hitters(summary, "customer_id", 5).collect()}
-    exact = {r[0]: r[1] for r in clean.groupBy("customer_id").agg(F.sum("quantity")).collect()}
-    assert set(top) == {1, 2, 3, 4, 5}
-    for k, est in top.items():
-        assert est <= exact[k] <= est + bound
+def test_heavy_hitters_find_keys_spread_thinly_over_partitions(spark):
+    # In each of 20 partitions the five heavy customers rank below others that appear only there.
+    rows = [(c, 8) for _ in range(20) for c in range(5)] + [(100 + k, 10) for k in range(20 * 40)]
+    parts = [rows[5 * p : 5 * p + 5] + rows[100 + 40 * p : 140 + 40 * p] for p in range(20)]
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(parts, 20).flatMap(lambda p: p), "customer_id long, quantity long")
+    top = approx.heavy_hitters(lines, "customer_id", F.col("quantity"), 5, capacity=64)
+    assert [tuple(r) for r in top.collect()] == [(c, 160.0) for c in range(5)]
+    with pytest.raises(ValueError, match="may be missing"):
+        approx.heavy_hitters(lines, "customer_id", F.col("quantity"), 5, capacity=16)
 
 
 def test_report_quotes_fields_and_numbers_lines(spark):

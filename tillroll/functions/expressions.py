@@ -96,8 +96,15 @@ def price_decimal(price: str | Column = "price") -> Column:
 
 
 def line_revenue(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
-    """Exact quantity x price as decimal(38, 6); null when either is null."""
-    return (_col(quantity).cast(QUANTITY_TYPE) * price_decimal(price)).cast(MONEY_TYPE)
+    """Quantity x price as decimal(38, 6), rounded once after an exact product.
+
+    Null when either is null or NaN; an amount that the type cannot hold fails
+    the job, naming both.
+    """
+    q, p = _col(quantity), _col(price)
+    amount = (q.cast(QUANTITY_TYPE) * price_decimal(p)).try_cast(MONEY_TYPE)
+    unheld = F.concat(F.lit("revenue out of range: "), q.cast("string"), F.lit(" x "), p.cast("string"))
+    return F.when(q.isNotNull() & p.isNotNull() & ~F.isnan(p), F.coalesce(amount, F.raise_error(unheld)))
 
 
 MICROS_PER_UNIT = 1_000_000
@@ -106,14 +113,16 @@ MICROS_PER_UNIT = 1_000_000
 def revenue_micros(quantity: str | Column = "quantity", price: str | Column = "price") -> Column:
     """Exact line revenue in millionths of the currency unit, decimal(38, 0).
 
-    Fast path on longs: the price in millionths (exact for prices with up to
-    six decimal places, as ``price_decimal``) times the quantity, with
-    overflow detected by ``try_multiply``; a product beyond a long falls back
-    to decimal arithmetic. Null when quantity or price is null or NaN.
+    Fast path on longs: the price in millionths times the quantity, with
+    overflow detected by ``try_multiply``. A price with more than six decimal
+    places and a product beyond a long fall back to decimal arithmetic. Null
+    when quantity or price is null or NaN.
     """
     q, p = _col(quantity), _col(price)
-    price_micros = F.when(~F.isnan(p), F.round(p * F.lit(float(MICROS_PER_UNIT)))).try_cast("bigint")
-    fast = F.try_multiply(q, price_micros)
+    price_micros = F.rint(p * F.lit(float(MICROS_PER_UNIT)))
+    # only then does the price have six decimal places at most
+    whole = price_micros / F.lit(float(MICROS_PER_UNIT)) == p
+    fast = F.when(whole & ~F.isnan(p), F.try_multiply(q, price_micros.try_cast("bigint")))
     exact = (line_revenue(q, p) * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)")
     return F.coalesce(fast.cast("decimal(38,0)"), exact)
 
@@ -134,6 +143,20 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(_col(c)).cast(MONEY_TYPE)
 
 
+def mean(total: str | Column, n: str | Column) -> Column:
+    """Exact money over a count as a double; null for a count of 0."""
+    return F.try_divide(as_double(total), _col(n).cast("double"))
+
+
+def rounded_mean(total: str | Column, n: str | Column) -> Column:
+    """Exact money, not negative, over a count, rounded once to two places,
+    halves up; null for a count of 0."""
+    micros = (_col(total) * F.lit(MICROS_PER_UNIT)).cast("decimal(38,0)")
+    half_cents = _col(n).cast("decimal(18,0)") * F.lit(Decimal(5000))
+    cents = F.floor(F.try_divide(micros + half_cents, F.lit(2) * half_cents))
+    return (cents.cast("decimal(30,0)") * F.lit(Decimal("0.01"))).cast("decimal(32,2)")
+
+
 def as_double(c: str | Column) -> Column:
     return _col(c).cast("double")
 
@@ -149,8 +172,8 @@ def round_half_up(c: str | Column, places: int = 2) -> Column:
 # with ``try_make_timestamp_ntz``: no session zone is involved, a time inside
 # a daylight-saving gap stays as written, and an impossible date is null.
 
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-SLASH_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+ISO_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+SLASH_DATE_PATTERN = r"\A\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 
 
 def is_iso_form(text: str | Column) -> Column:

@@ -3,23 +3,25 @@
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), which
 combines sketches map-side and shuffles a few kilobytes per partition.
 
-Weighted top-k uses a mergeable heavy-hitter summary: each partition keeps
-only its ``capacity`` heaviest keys and remembers the weight of the first key
-it dropped. Summing the kept weights per key gives a lower bound whose error
-is at most the sum of those dropped weights, i.e. at most ``W / (capacity+1)``
-for total weight ``W`` -- and zero whenever a partition holds no more than
-``capacity`` keys. Only ``capacity`` rows per partition are shuffled, however
-many distinct customers or products the data holds.
+Weighted top-k goes over the lines twice. The first pass finds candidates: each
+partition keeps a bounded number of keys, and whenever it has to drop some it
+remembers the largest weight it dropped. No key can have lost more than the sum
+of those. The second pass gives the candidates their exact totals. If a key that
+was dropped everywhere could still belong to the answer, the job fails and says
+so instead of answering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import expressions as X
 
-DEFAULT_CAPACITY = 16384
+#: Keys that a partition keeps; it holds at most twice as many at a time.
+DEFAULT_CAPACITY = 65536
 
 
 def approx_invoice_count(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -32,70 +34,52 @@ def approx_known_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     return clean.agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers"))
 
 
-def _partition_summary(key_name: str, capacity: int):
+def _summarize(capacity: int):
     def summarize(batches):
-        import pandas as pd
-
-        acc = None
+        held, lost = None, 0.0
         for pdf in batches:
-            g = pdf.groupby("k", sort=False, dropna=True)["w"].sum()
-            acc = g if acc is None else acc.add(g, fill_value=0.0)
-        if acc is None or len(acc) == 0:
-            return
-        acc = acc.sort_values(ascending=False, kind="stable")
-        dropped = float(acc.iloc[capacity]) if len(acc) > capacity else 0.0
-        kept = acc.iloc[:capacity]
-        yield pd.DataFrame({"k": kept.index, "w": kept.to_numpy(dtype="float64"), "marker": False})
-        yield pd.DataFrame(
-            {"k": pd.Series([None], dtype="object"), "w": [dropped], "marker": [True]}
-        )
+            sums = pdf.groupby("k", sort=False)["w"].sum()
+            held = sums if held is None else held.add(sums, fill_value=0.0)
+            if len(held) > 2 * capacity:
+                held = held.sort_values(ascending=False, kind="stable")
+                lost += float(held.iloc[capacity])
+                held = held.iloc[:capacity]
+        if held is not None:
+            yield pd.DataFrame({"k": held.index, "w": held.to_numpy(dtype="float64"), "lost": 0.0})
+            yield pd.DataFrame({"k": pd.Series([None], dtype="object"), "w": [0.0], "lost": [lost]})
 
     return summarize
 
 
-def heavy_hitter_summary(
-    df: DataFrame, key: str, weight, key_type: str, capacity: int = DEFAULT_CAPACITY
-) -> DataFrame:
-    """Per-partition summaries ``(k, w, marker)``: up to ``capacity`` heaviest
-    keys per partition, plus one marker row holding the partition's error."""
-    w = F.col(weight) if isinstance(weight, str) else weight
-    pairs = df.select(F.col(key).alias("k"), w.cast("double").alias("w")).filter(
-        F.col("k").isNotNull()
-    )
-    return pairs.mapInPandas(
-        _partition_summary(key, capacity), f"k {key_type}, w double, marker boolean"
-    )
-
-
-def heavy_hitters(summary: DataFrame, key: str, n: int = 10) -> DataFrame:
-    """Approximate top ``n`` keys ``(key, estimate)`` from partition summaries.
+def heavy_hitters(df: DataFrame, key: str, weight: Column, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """The ``n`` keys of the largest total ``weight`` (never negative), with exact totals as ``total``.
 
-    Each estimate is a lower bound on the key's true total, short by at most
-    ``error_bound(summary)``.
+    Raises ``ValueError`` if the bounded summaries cannot rule out that a key is
+    missing; a larger ``capacity`` then helps.
     """
-    merged = summary.filter(~F.col("marker")).groupBy("k").agg(F.sum("w").alias("estimate"))
-    top = merged.orderBy(F.desc("estimate"), F.asc("k")).limit(n)
-    return top.select(F.col("k").alias(key), "estimate")
-
-
-def error_bound(summary: DataFrame) -> DataFrame:
-    """One row: the largest amount by which any estimate can fall short."""
-    return summary.filter("marker").agg(F.coalesce(F.sum("w"), F.lit(0.0)).alias("error_bound"))
+    pairs = df.select(F.col(key).alias("k"), weight.cast("double").alias("w")).filter(F.col("k").isNotNull())
+    kind = pairs.schema["k"].dataType.simpleString()
+    summary = pairs.mapInPandas(_summarize(capacity), f"k {kind}, w double, lost double").persist(StorageLevel.DISK_ONLY)
+    merged = summary.filter(F.col("k").isNotNull()).groupBy("k").agg(F.sum("w").alias("least"))
+    lost = summary.agg(F.coalesce(F.sum("lost"), F.lit(0.0))).first()[0]
+    top = [r["least"] for r in merged.orderBy(F.desc("least")).limit(n).collect()]
+    # a key can have ``lost`` more than was kept of it
+    candidates = merged.filter(F.col("least") + lost >= F.lit(top[-1] if top else 0.0)).select("k")
+    exact = pairs.join(candidates, "k", "left_semi").groupBy("k").agg(F.sum("w").alias("total"))
+    found = exact.orderBy(F.desc("total"), F.asc("k")).limit(n).collect()
+    summary.unpersist()
+    if lost > 0 and (len(found) < n or found[-1]["total"] < lost):
+        raise ValueError(f"a {key} with a total of up to {lost:g} may be missing from the top {n}; raise the capacity of {capacity} keys")
+    return df.sparkSession.createDataFrame(found, exact.schema).withColumnRenamed("k", key)
 
 
 def approx_top_products(clean: DataFrame, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    summary = heavy_hitter_summary(clean, "description", "quantity", "string", capacity)
-    return heavy_hitters(summary, "description", n).select(
-        "description", F.col("estimate").alias("units")
-    )
+    return heavy_hitters(clean, "description", F.col("quantity"), n, capacity).withColumnRenamed("total", "units")
 
 
 def approx_top_customers(clean: DataFrame, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     spend = X.revenue_micros().cast("double") / F.lit(float(X.MICROS_PER_UNIT))
-    summary = heavy_hitter_summary(clean, "customer_id", spend, "bigint", capacity)
-    return heavy_hitters(summary, "customer_id", n).select(
-        "customer_id", F.col("estimate").alias("spent")
-    )
+    return heavy_hitters(clean, "customer_id", spend, n, capacity).withColumnRenamed("total", "spent")
 
 
 # Equivalent SQL (DuckDB): the exact values the estimates approximate.

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tillroll.functions import expressions as X
 from tillroll.operators import summaries as S
 from tillroll.operators.cleaning import KEPT_LINES_SQL
-from tillroll.operators.partitioning import spread_small_input
 from tillroll.operators.sales import KEPT_REVENUE_SQL, MONTH_SQL_EXPR
 from tillroll.plans import analysis
 
@@ -86,35 +85,38 @@ def split_invoices(clean: DataFrame, batch: str = BATCH) -> DataFrame:
     )
 
 
-def summarize_batches(clean: DataFrame, batch: str = BATCH) -> DataFrame:
-    """Per-batch summary rows (exact decimal revenue) of kept lines."""
-    return S.summarize(clean, batch=batch).withColumnRenamed(batch, "batch")
+def summarize_batches(lines: DataFrame, batch: str = BATCH) -> DataFrame:
+    """Per-batch summary rows (exact decimal revenue); every batch has its ``total`` row, kept lines or not."""
+    return S.summarize(lines, batch=batch, include_removed=True).withColumnRenamed(batch, "batch")
 
 
-def write_batch_summaries(clean: DataFrame, folder: str, batch: str = BATCH) -> DataFrame:
-    """Store per-batch summaries in ``folder``, one partition per batch.
+def write_batch_summaries(lines: DataFrame, folder: str, batch: str = BATCH) -> DataFrame:
+    """Store per-batch summaries of loaded lines in ``folder``, one partition per batch.
 
     Dynamic partition overwrite replaces exactly the batches being written,
-    so rerunning a batch replaces that batch's summary and leaves the others.
-    Range partitioning keeps a batch's rows together yet lets a batch with a
-    large share of the data be written by several tasks.
+    so rerunning a batch replaces that batch's summary, also when none of its
+    lines are kept any more, and leaves the others. Range partitioning keeps a
+    batch's rows together yet lets a batch with a large share of the data be
+    written by several tasks.
     """
     (
-        summarize_batches(spread_small_input(clean), batch)
+        summarize_batches(lines, batch)
         .repartitionByRange("batch", "grain", "key")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(folder)
     )
-    return read_batch_summaries(clean.sparkSession, folder)
+    return read_batch_summaries(lines.sparkSession, folder)
 
 
 def read_batch_summaries(spark, folder: str) -> DataFrame:
-    return spark.read.schema(
+    """Stored summaries of the batches that have kept lines."""
+    stored = spark.read.schema(
         "grain string, key string, units bigint, revenue decimal(38,6), lines bigint, "
         "kept_lines bigint, batch string"
     ).parquet(folder)
+    return stored.filter(F.col("kept_lines") > 0)
 
 
 def batch_summaries(stored: DataFrame) -> DataFrame:

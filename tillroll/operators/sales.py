@@ -54,8 +54,7 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
 def avg_order_value(clean: DataFrame) -> DataFrame:
     """One row: mean revenue per invoice (each invoice counted once)."""
     sums = invoice_revenue(clean)
-    mean = F.try_divide(F.sum("revenue"), F.count(F.lit(1)))
-    return sums.agg(X.as_double(mean).alias("avg_order_value"))
+    return sums.agg(X.mean(F.sum("revenue"), F.count(F.lit(1))).alias("avg_order_value"))
 
 
 def product_units(clean: DataFrame) -> DataFrame:
@@ -192,9 +191,8 @@ def headline_exact(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.coalesce(F.sum("k"), F.lit(0)).cast("bigint").alias("rows_analysed"),
         F.coalesce(X.money_sum("rev"), F.lit(0).cast("decimal(38,6)")).alias("total_revenue"),
-        F.try_divide(F.sum(F.when(is_order, F.col("rev"))), F.count_if(is_order)).alias(
-            "avg_order_value"
-        ),
+        F.sum(F.when(is_order, F.col("rev"))).cast("decimal(38,6)").alias("order_revenue"),
+        F.count_if(is_order).alias("orders"),
     )
 
 
@@ -206,7 +204,7 @@ def headline_metrics(lines: DataFrame) -> DataFrame:
         (F.col("rows_loaded") - F.col("rows_analysed")).cast("bigint").alias("rows_removed"),
         "rows_analysed",
         X.as_double("total_revenue").alias("total_revenue"),
-        X.as_double("avg_order_value").alias("avg_order_value"),
+        X.mean("order_revenue", "orders").alias("avg_order_value"),
     )
 
 
@@ -215,7 +213,7 @@ def round_totals(lines: DataFrame) -> DataFrame:
     h = headline_exact(lines)
     return h.select(
         X.as_double(X.round_half_up("total_revenue")).alias("total_revenue"),
-        X.as_double(X.round_half_up("avg_order_value")).alias("avg_order_value"),
+        X.as_double(X.rounded_mean("order_revenue", "orders")).alias("avg_order_value"),
     )
 
 

@@ -8,9 +8,10 @@ key -- top-k cuts are taken only after merging, and keeping the invoice grain
 makes the merged average order value exact even when an invoice is split
 across batches.
 
-Building a summary is one scan and one shuffle: every kept line expands into
-its six (grain, key) entries, removed lines only into the ``total`` entry
-(for row counts), and one ``groupBy`` combines them map-side first.
+Lines are first combined by all that an order has in common (invoice, country,
+customer and date), and only these few groups expand into an entry for each of
+those grains; products are combined on their own. A stream allows a single
+aggregation, so there every line expands. Removed lines count in ``total`` only.
 """
 
 from __future__ import annotations
@@ -50,43 +51,52 @@ def summarize(
         kept = F.coalesce(X.is_kept(), F.lit(False))
     else:
         kept = F.lit(True)
-    month_expr = month if month is not None else X.invoice_month("invoice_date", on_error)
-    every = F.array(
-        _entry("total", F.lit("")),
-        _entry("invoice", F.col("invoice")),
-        _entry("product", F.col("description")),
-        _entry("country", F.col("country")),
-        _entry("customer", X.customer_label("customer_id")),
-        _entry("month", month_expr),
-    )
-    entries = F.when(kept, every).otherwise(F.array(_entry("total", F.lit(""))))
     by_batch = [batch] if batch else []
-    exploded = lines.select(
-        *[F.col(b) for b in by_batch],
-        F.when(kept, F.col("quantity")).alias("quantity"),
-        F.when(kept, X.revenue_micros()).alias("revenue"),
-        kept.alias("kept"),
-        F.explode(entries).alias("e"),
-    ).select(
+    date = F.col("invoice_date") if month is None else month
+    rows = lines.select(
         *by_batch,
-        F.col("e.grain").alias("grain"),
-        F.col("e.key").alias("key"),
-        "quantity",
-        "revenue",
-        "kept",
+        kept.alias("kept"),
+        *[F.when(kept, F.col(c)).alias(c) for c in ("invoice", "description", "country", "customer_id")],
+        F.when(kept, date).alias("date"),
+        F.when(kept, F.col("quantity")).alias("units"),
+        F.when(kept, X.revenue_micros()).alias("revenue"),
+        F.lit(1).cast("bigint").alias("lines"),
     )
-    all_kept = keep is None and not include_removed
-    counted = F.count(F.lit(1)).cast("bigint")
-    summary = exploded.groupBy(*by_batch, *SUMMARY_KEYS).agg(
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+    order = {
+        "total": F.lit(""),
+        "invoice": F.col("invoice"),
+        "country": F.col("country"),
+        "customer": X.customer_label("customer_id"),
+        "month": F.col("date") if month is not None else X.invoice_month("date", on_error),
+    }
+    product = {"product": F.col("description")}
+    if lines.isStreaming:
+        entries = _entries(rows, by_batch, order | product)
+    else:
+        orders = _combined(rows, [*by_batch, "kept", "invoice", "country", "customer_id", "date"])
+        products = _combined(rows.filter("kept"), [*by_batch, "kept", "description"])
+        entries = _entries(orders, by_batch, order).unionByName(_entries(products, by_batch, product))
+    summary = entries.groupBy(*by_batch, *SUMMARY_KEYS).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(X.sum_micros("revenue"), F.lit(0).cast("decimal(38,6)")).alias("revenue"),
-        counted.alias("lines"),
-        (counted if all_kept else F.count_if("kept").cast("bigint")).alias("kept_lines"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("kept"), F.col("lines"))), F.lit(0)).cast("bigint").alias("kept_lines"),
     )
     # A null key (a line without a customer, say) gives no row for that grain.
     return summary.filter((F.col("grain") == "total") | F.col("key").isNotNull())
 
 
+def _combined(rows: DataFrame, by: list[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*[F.sum(c).alias(c) for c in ("units", "revenue", "lines")])
+
+
+def _entries(rows: DataFrame, by_batch: list[str], grains: dict[str, Column]) -> DataFrame:
+    """Each row once for every grain, with its key there."""
+    entries = F.explode(F.array(*[_entry(name, key) for name, key in grains.items()]))
+    values = ["units", "revenue", "lines", "kept"]
+    return rows.select(*by_batch, *values, entries.alias("e")).select(*by_batch, "e.grain", "e.key", *values)
+
+
 def merge(summaries: DataFrame) -> DataFrame:
     """Sum stored summaries per grain and key (a batch stored twice counts twice)."""
     return summaries.groupBy(*SUMMARY_KEYS).agg(

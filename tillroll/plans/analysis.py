@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import expressions as X
 from tillroll.operators import summaries as S
-from tillroll.operators.partitioning import spread_small_input
 from tillroll.operators.sales import rank_all, top_n
 
 
@@ -27,7 +26,7 @@ class Results:
     """The six results as lazy frames, with exact decimal money."""
 
     total_revenue: DataFrame  # one row: total_revenue
-    avg_order_value: DataFrame  # one row (or none): avg_order_value
+    avg_order_value: DataFrame  # one row: avg_order_value, and rounded; null when no invoice is kept
     top_products: DataFrame  # rank, description, total_quantity
     revenue_by_country: DataFrame  # rank, country, total_revenue
     top_customers: DataFrame  # rank, customer_id, total_spent
@@ -43,7 +42,8 @@ def results(merged: DataFrame, n: int = 10, with_counts: bool = True) -> Results
         F.coalesce(F.sum("kept_lines"), F.lit(0)).cast("bigint").alias("rows_kept"),
     )
     avg = S.grain(merged, "invoice").agg(
-        F.try_divide(F.sum("revenue"), F.count(F.lit(1))).alias("avg_order_value")
+        X.mean(F.sum("revenue"), F.count(F.lit(1))).alias("avg_order_value"),
+        X.rounded_mean(X.money_sum("revenue"), F.count(F.lit(1))).alias("rounded"),
     )
     products = top_n(
         S.grain(merged, "product").select(
@@ -81,7 +81,7 @@ def results(merged: DataFrame, n: int = 10, with_counts: bool = True) -> Results
         )
     return Results(
         total.select("total_revenue"),
-        avg.filter(F.col("avg_order_value").isNotNull()),
+        avg,
         products,
         countries,
         customers,
@@ -114,7 +114,7 @@ def sections(r: Results, extra_counts: list[DataFrame] | None = None) -> DataFra
             parts.append(_scalar(r.counts, c))
     parts.extend(extra_counts or [])
     parts.append(_scalar(r.total_revenue, "total_revenue"))
-    parts.append(_scalar(r.avg_order_value, "avg_order_value"))
+    parts.append(_scalar(r.avg_order_value.filter(F.col("avg_order_value").isNotNull()), "avg_order_value"))
     parts.append(_table(r.top_products, "top_products", "description", "total_quantity"))
     parts.append(_table(r.revenue_by_country, "revenue_by_country", "country", "total_revenue"))
     parts.append(_table(r.top_customers, "top_customers", "customer_id", "total_spent"))
@@ -131,8 +131,7 @@ def summary_store(lines: DataFrame, path: str, on_error: str = "fail") -> DataFr
     Storing the (small) summary cuts the lineage: the report, the exported
     tables and the returned sections all read it instead of rescanning lines.
     """
-    spread = spread_small_input(lines)
-    S.summarize(spread, include_removed=True, on_error=on_error).write.mode("overwrite").parquet(path)
+    S.summarize(lines, include_removed=True, on_error=on_error).write.mode("overwrite").parquet(path)
     return lines.sparkSession.read.parquet(path)
 
 

@@ -9,8 +9,9 @@ them in a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import approx, batches, chunks, cleaning, sales, upserts
+from tillroll.operators import approx, batches, breakdowns, chunks, cleaning, sales, upserts
 from tillroll.plans import analysis, reports
 from tillroll.sources.storage import read_lines, run_folder, table_path
 
@@ -155,12 +156,12 @@ def split_invoices(spark: SparkSession, tables: str) -> DataFrame:
 
 def batch_summaries(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "batch_summaries")
-    return batches.batch_summaries(batches.write_batch_summaries(kept(spark, tables), folder))
+    return batches.batch_summaries(batches.write_batch_summaries(lines(spark, tables), folder))
 
 
 def merge_summaries(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "batch_summaries")
-    return batches.merge_summaries(batches.write_batch_summaries(kept(spark, tables), folder))
+    return batches.merge_summaries(batches.write_batch_summaries(lines(spark, tables), folder))
 
 
 # --- the whole job and its sinks --------------------------------------------------
@@ -223,13 +224,41 @@ def approx_top_customers(spark: SparkSession, tables: str) -> DataFrame:
 # --- upserted stores ------------------------------------------------------------------
 
 
+def _in_two_steps(deliveries: DataFrame) -> list[DataFrame]:
+    """Earlier and later deliveries, about half of the lines each, as two runs would get them."""
+    middle = deliveries.agg(F.percentile_approx(F.unix_micros(F.col("loaded_at").cast("timestamp")), 0.5)).first()[0]
+    early = F.unix_micros(F.col("loaded_at").cast("timestamp")) <= F.lit(middle)
+    return [deliveries.filter(early), deliveries.filter(~early)]
+
+
 def current_file_lines(spark: SparkSession, tables: str) -> DataFrame:
     store = f"{run_folder(spark, 'current_file_lines')}/lines"
-    upserts.upsert_file_lines(spark, store, lines(spark, tables))
+    for deliveries in _in_two_steps(lines(spark, tables)):
+        upserts.upsert_file_lines(spark, store, deliveries)
     return upserts.read_current_lines(spark, store)
 
 
 def file_summary_upsert(spark: SparkSession, tables: str) -> DataFrame:
     out = run_folder(spark, "file_summary_upsert")
-    upserts.upsert_file_summaries(spark, f"{out}/lines", f"{out}/summaries", lines(spark, tables))
+    for deliveries in _in_two_steps(lines(spark, tables)):
+        upserts.upsert_file_summaries(spark, f"{out}/lines", f"{out}/summaries", deliveries)
     return upserts.read_file_summaries(spark, f"{out}/summaries")
+
+
+# --- breakdowns beside the six results --------------------------------------------------
+
+
+def country_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    return breakdowns.country_monthly_revenue(kept(spark, tables))
+
+
+def returns_by_product(spark: SparkSession, tables: str) -> DataFrame:
+    return breakdowns.returns_by_product(lines(spark, tables))
+
+
+def customer_repeat_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return breakdowns.customer_repeat_rate(kept(spark, tables))
+
+
+def product_code_variants(spark: SparkSession, tables: str) -> DataFrame:
+    return breakdowns.product_code_variants(lines(spark, tables))

@@ -85,12 +85,12 @@ def report_lines(r) -> DataFrame:
         F.lit(0).alias("section"),
         F.lit(2).cast("bigint").alias("line"),
         F.lit(AVG_ORDER_VALUE_LABEL).alias("label"),
-        X.round_half_up("avg_order_value"),
+        F.col("rounded"),
     ).toDF("section", "line", "label", "v")
     heads = totals.unionByName(avg).select(
         "section",
         "line",
-        F.concat(csv_field(F.col("label")), F.lit(","), plain_number(F.col("v"))).alias("text"),
+        F.concat(csv_field(F.col("label")), F.lit(","), F.coalesce(plain_number(F.col("v")), F.lit(""))).alias("text"),
         csv_field(F.col("label")).alias("label"),
         X.as_double("v").alias("amount"),
     )

@@ -35,10 +35,9 @@ LINE_SCHEMA = T.StructType(
     ]
 )
 
-# Exact money: a price is taken at its shortest decimal form (scale 6 covers
-# every price seen in deliveries, which carry at most three places), a
-# quantity is a whole number, and their product fits decimal(38, 6).
-PRICE_TYPE = T.DecimalType(18, 6)
+# Exact money: a price is taken at its shortest decimal form, a quantity is a
+# whole number, and their product is rounded once, to six decimal places.
+PRICE_TYPE = T.DecimalType(38, 18)
 QUANTITY_TYPE = T.DecimalType(19, 0)
 MONEY_TYPE = T.DecimalType(38, 6)
 

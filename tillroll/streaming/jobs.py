@@ -35,9 +35,13 @@ from tillroll.sources import csv_files
 from tillroll.streaming import changelog
 
 
+#: Files count however old they are: a reader's own limit would leave out late ones without a word.
+MAX_FILE_AGE = "36500d"
+
+
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Invoice lines arriving as Parquet files under ``source``."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -153,6 +157,9 @@ def sales_summary_result(spark: SparkSession, table: str) -> DataFrame:
 # --- average order value: exact over whole invoices ------------------------------------
 
 
+AVG_ORDER_VALUE_DELTAS = "new_invoices bigint, revenue decimal(38,6)"
+
+
 def start_avg_order_value(stream: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Running mean revenue per invoice.
 
@@ -181,14 +188,17 @@ def start_avg_order_value(stream: DataFrame, table: str, checkpoint: str, once:
 
 
 def avg_order_value_result(spark: SparkSession, table: str) -> DataFrame:
-    log = changelog.read_changelog(spark, table, "new_invoices bigint, revenue decimal(38,6)")
+    log = changelog.read_changelog(spark, table, AVG_ORDER_VALUE_DELTAS)
     return log.agg(
-        X.as_double(F.try_divide(X.money_sum("revenue"), F.sum("new_invoices"))).alias(
-            "avg_order_value"
-        )
+        X.mean(X.money_sum("revenue"), F.sum("new_invoices")).alias("avg_order_value")
     )
 
 
+def compact_avg_order_value(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the finished epochs of the average order value as one sum."""
+    return changelog.compact(spark, table, AVG_ORDER_VALUE_DELTAS)
+
+
 # --- current lines of each file --------------------------------------------------------
 
 
@@ -224,6 +234,7 @@ def csv_file_stream(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

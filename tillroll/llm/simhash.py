@@ -151,7 +151,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id. Of rows with that same id one stays."""
+    """One document of each group of near duplicates: that with the smallest id. Of rows with that same id one stays.
+
+    Rows without an id cannot be told apart and count as one document.
+    """
     found = near_duplicates(docs, shingle_words, max_bits)
     kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
     same = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")

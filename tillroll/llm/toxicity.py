@@ -62,7 +62,7 @@ def text_terms(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None =
 
 def _vectors(docs: np.ndarray, places: np.ndarray, size: int, weights: np.ndarray) -> np.ndarray:
     """A TF-IDF row of length 1 for each text; zeros if it has none of the terms."""
-    counts = np.bincount(docs * len(weights) + places, minlength=size * len(weights)).reshape(size, -1)
+    counts = np.bincount(docs * len(weights) + places, minlength=size * len(weights)).reshape(size, len(weights))
     rows = np.log1p(counts) * weights
     return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 

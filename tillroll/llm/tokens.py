@@ -16,7 +16,7 @@ from unicodedata import is_normalized
 from tokenizers import Tokenizer
 
 #: Words whose ids a Python worker keeps; beyond that it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 690_000
 _MARKS = b".,!?;:#$%&*"
 
 

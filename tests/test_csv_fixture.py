@@ -105,21 +105,52 @@ def test_reordered_columns_crlf_and_quoted_newline(spark, tmp_path):
     (folder / "a.csv").write_bytes(content.encode("iso-8859-1"))
     rows = csv_files.typed_transactions(csv_files.csv_scan(spark, str(folder))).orderBy("record_no").collect()
     assert [r["record_no"] for r in rows] == [1, 2]
-    assert rows[0]["description"].replace("\r", "") == "TWO\nLINES"
+    assert rows[0]["description"] == "TWO\r\nLINES"
     assert rows[0]["customer_id"] == 10012345 and rows[0]["price"] == 1.5
     assert str(rows[0]["invoice_time"]) == "2010-12-01 08:26:00"
     assert rows[1]["description"] == " SPACED "
     assert rows[1]["country"] == "France" and rows[1]["malformed"] == []
 
 
-@pytest.mark.xfail(reason="Spark's CSV reader turns CR LF inside a quoted field into LF", strict=True)
-def test_quoted_crlf_is_kept_exactly(spark, tmp_path):
-    folder = tmp_path / "crlf"
+HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
+
+
+def _scan(spark, folder, **files):
     folder.mkdir()
-    content = (
-        "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\r\n"
-        '1,S,"TWO\r\nLINES",1,,1,1,X\r\n'
+    for name, content in files.items():
+        (folder / f"{name}.csv").write_bytes(content.encode("iso-8859-1"))
+    return csv_files.csv_scan(spark, str(folder)).orderBy("path", "record_no").collect()
+
+
+def test_line_breaks_in_quotes_are_kept_exactly(spark, tmp_path):
+    rows = _scan(
+        spark,
+        tmp_path / "breaks",
+        a=f'{HEADER}\r\n1,S,"TWO\r\nLINES",1,,1,1,"X"\r\n\r\n2,S,"ONE\nLF",1,,1,1,\r\n3,S,D,1,,1,1,Y\r\n',
+        b=f'{HEADER}\n1,S,"TWO\r\nLINES",1,,1,1,"X\r\n"\n2,S,D,1,,1,1,Y',
     )
-    (folder / "a.csv").write_bytes(content.encode("iso-8859-1"))
-    row = csv_files.csv_scan(spark, str(folder)).collect()[0]
-    assert row["description"] == "TWO\r\nLINES"
+    assert [(r["path"], r["record_no"], r["description"], r["country"]) for r in rows] == [
+        ("a.csv", 1, "TWO\r\nLINES", "X"),
+        ("a.csv", 2, "ONE\nLF", None),
+        ("a.csv", 3, "D", "Y"),
+        ("b.csv", 1, "TWO\r\nLINES", "X\r\n"),
+        ("b.csv", 2, "D", "Y"),
+    ]
+
+
+def test_columns_are_found_at_any_position(spark, tmp_path):
+    extra = ",".join(f"extra{i}" for i in range(150))
+    rows = _scan(spark, tmp_path / "wide", a=f"{extra},{HEADER}\n{',' * 150}7,S,D,1,,1,1,X\n", b=f"{HEADER}\n8,S,D,1,,1,1,Z\n")
+    assert [(r["invoice"], r["country"]) for r in rows] == [("7", "X"), ("8", "Z")]
+
+
+def test_quarantine_keeps_the_raw_text(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(f'{HEADER}\r\n1,S,D,"5\n",soon,1,x7,X\r\n2,S,D,5,NA,1,7,X\r\n'.encode())
+    out = str(tmp_path / "out")
+    assert csv_files.invoice_ingest(spark, str(folder), out).count() == 1
+    found = csv_files.quarantine(csv_files.read_ingest(spark, out)).collect()
+    assert {(r["record_no"], r["field"], r["raw"]) for r in found} == {
+        (1, "Quantity", "5\n"), (1, "InvoiceDate", "soon"), (1, "Customer ID", "x7"),
+    }

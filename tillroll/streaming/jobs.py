@@ -219,40 +219,31 @@ def start_current_file_lines(stream: DataFrame, store: str, checkpoint: str, onc
 
 
 def csv_file_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-    width: int = csv_files.DEFAULT_WIDTH, glob: str = "*.csv",
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, glob: str = "*.csv"
 ) -> DataFrame:
-    """Positional CSV records of files arriving under ``folder``, with their path."""
+    """The paths of CSV files arriving under ``folder``; their content is not read here."""
     reader = (
-        spark.readStream.schema(csv_files.positional_schema(width))
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.csv(folder)
-    return stream.select(
-        "*", csv_files.relative_path(F.col("_metadata.file_path"), folder).alias("path")
-    )
+    return reader.load(folder).select("path")
 
 
-def start_ingest(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Type each trigger's new files and write typed rows and quarantine to
-    ``out/epoch=<id>``; files arrive whole, so header mapping and record
-    numbering stay within one trigger."""
+def start_ingest(stream: DataFrame, folder: str, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Scan and type each trigger's new files under ``folder`` and write typed
+    rows and quarantine to ``out/epoch=<id>``. Files arrive whole, so each is
+    read as in a batch; only the names of a trigger's files are collected."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        raw = batch.withColumn("seq", F.monotonically_increasing_id())
-        typed = csv_files.typed_transactions(csv_files.records_by_header(raw), keep_raw=True)
-        csv_files.write_ingest(typed, changelog.epoch_path(out, epoch_id))
+        files = [r["path"] for r in batch.collect()]
+        if files:
+            records = csv_files.csv_scan(batch.sparkSession, folder, files)
+            csv_files.write_ingest(csv_files.typed_transactions(records, keep_raw=True), changelog.epoch_path(out, epoch_id))
 
     return _start(stream, "append", write, checkpoint, once)
 

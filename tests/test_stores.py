@@ -46,6 +46,28 @@ def test_delivery_spanning_two_applications_keeps_both_parts(spark, tmp_path):
     assert upserts.read_current_lines(spark, store).count() == 2
 
 
+def test_an_unfinished_upsert_leaves_the_store_as_it_was(spark, tmp_path):
+    store = tmp_path / "lines"
+    upserts.upsert_file_lines(spark, str(store), make_lines(spark, [{"file_name": "a", "loaded_at": T1, "quantity": 1}]))
+    again = make_lines(spark, [{"file_name": "a", "loaded_at": T2, "quantity": 2}])
+    upserts.upsert_file_lines(spark, str(store), again)
+    (store / "version=2" / "_SUCCESS").unlink()  # as if the job had stopped while it moved its files
+    assert [r["quantity"] for r in upserts.read_current_lines(spark, str(store)).collect()] == [1]
+    upserts.upsert_file_lines(spark, str(store), again)
+    assert [r["quantity"] for r in upserts.read_current_lines(spark, str(store)).collect()] == [2]
+
+
+def test_a_merge_looks_only_for_the_files_it_touches(spark, tmp_path):
+    store = str(tmp_path / "lines")
+    upserts.upsert_file_lines(spark, store, make_lines(spark, [{"file_name": f"f{i}", "loaded_at": T1} for i in range(20)]))
+    assert len(list((tmp_path / "lines").rglob("*.parquet"))) < 20  # not one for each delivered file
+    rows = upserts.read_current_lines(spark, store, F.col("file_name").isin(["f3", "f4"]))
+    assert rows.count() == 2
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(version" in plan or "PartitionFilters: [version" in plan
+    assert "In(file_name, [f3,f4])" in plan
+
+
 def test_file_summaries_follow_redeliveries(spark, tmp_path):
     first = make_lines(spark, [{"file_name": "a", "loaded_at": T1, "quantity": 3, "price": 2.0}])
     second = make_lines(spark, [{"file_name": "a", "loaded_at": T2, "quantity": 1, "price": 2.0, "invoice": "C1"}])

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import cleaning, sales
+from tillroll.operators import cleaning, sales, upserts
 from tillroll.streaming import jobs
 
 T = [datetime.datetime(2021, 2, d) for d in (1, 2, 3)]
@@ -53,7 +53,7 @@ def test_running_sums_and_average_survive_restarts(spark, tmp_path):
     counts = tuple(jobs.row_accounting_result(spark, str(base / "row_accounting" / "t")).collect()[0])
     assert counts == (5, 4, 1)
     current = sorted((r["file_name"], r["row_no"], r["invoice"]) for r in
-                     spark.read.parquet(str(base / "cur" / "t")).collect())
+                     upserts.read_current_lines(spark, str(base / "cur" / "t")).collect())
     assert current == [("a", 1, "4"), ("b", 1, "1")]
 
 

@@ -58,13 +58,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this library created earlier in the same run."""
+def numbered_folders(spark: SparkSession, folder: str, prefix: str) -> dict[int, bool]:
+    """Numbers of the sub-folders ``<prefix><number>``, and whether each was written to the end."""
+    if not path_exists(spark, folder):
+        return {}
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
+    return {
+        int(st.getPath().getName().removeprefix(prefix)): fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    }
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

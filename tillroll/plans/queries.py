@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, batches, breakdowns, chunks, cleaning, sales, upserts
+from tillroll.operators import approx, baskets, batches, breakdowns, chunks, cleaning, customers, deliveries, sales, upserts
 from tillroll.plans import analysis, reports
-from tillroll.sources.storage import read_lines, run_folder, table_path
+from tillroll.sources.storage import read_lines, run_folder, stored, table_path
 
 
 def lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -262,3 +262,22 @@ def customer_repeat_rate(spark: SparkSession, tables: str) -> DataFrame:
 
 def product_code_variants(spark: SparkSession, tables: str) -> DataFrame:
     return breakdowns.product_code_variants(lines(spark, tables))
+
+
+def customer_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.customer_scores(stored(customers.customer_purchases(kept(spark, tables)), "customer-purchases"))
+
+
+def frequent_product_sets(spark: SparkSession, tables: str) -> DataFrame:
+    return baskets.frequent_product_sets(stored(baskets.invoice_products(kept(spark, tables)), "invoice-products"))
+
+
+# --- files delivered again ----------------------------------------------------------------
+
+
+def redelivery_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return deliveries.redelivery_changes(lines(spark, tables))
+
+
+def net_monthly_sales(spark: SparkSession, tables: str) -> DataFrame:
+    return deliveries.net_monthly_sales(lines(spark, tables))

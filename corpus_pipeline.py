@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import line_quality, mixing, packing, quality_rules, simhash
-from tillroll.llm.samples import stored
 from tillroll.llm.tokens import default_tokenizer
-from tillroll.sources.storage import table_path
+from tillroll.sources.storage import stored, table_path
 
 
 def _labelled(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
@@ -40,8 +39,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents' token ids in training sequences."""
-    return packing.pack_documents(docs, default_tokenizer())
+    """The documents' token ids in training sequences, numbered so that the order of the mixture holds."""
+    return packing.pack_in_order(docs, default_tokenizer())
 
 
 STAGES = [

@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -57,6 +58,22 @@ def test_pieces_fill_sequences_without_gaps(spark, docs):
     assert max(used.values()) <= 4096 and sorted(used) == list(range(len(used)))
 
 
+def test_sequences_follow_the_order_of_the_files(spark, docs, tmp_path):
+    assert packing.pack_in_order(docs.limit(0), default_tokenizer()).count() == 0
+    long = spark.createDataFrame([(1000 + k, prose(k, 4000)) for k in range(60)], "doc_id long, text string")
+    docs.select("doc_id", "text").union(long).orderBy(F.xxhash64("doc_id")).write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    places = mixed.select("doc_id", "_metadata.file_name", "_metadata.row_index").dropDuplicates(["doc_id"]).collect()
+    order = {r["doc_id"]: (r["file_name"], r["row_index"]) for r in places}
+    pieces = packing.pack_in_order(mixed, default_tokenizer()).collect()
+    plain = packing.pack_documents(mixed, default_tokenizer())
+    assert Counter((p["doc_id"], p["start"], bytes(p["ids"])) for p in pieces) == Counter((p["doc_id"], p["start"], bytes(p["ids"])) for p in plain.collect())
+    first = sorted((p["sequence_id"], p["doc_id"]) for p in pieces if p["offset"] == 0)
+    assert [number for number, _ in first] == list(range(len(first)))
+    once = [order[d] for _, d in first if d is not None and d >= 1000]
+    assert len(once) > 5 and once == sorted(once)
+
+
 def test_lengths_are_placed_whole_and_tightly():
     histogram = {n: 1 + n % 7 for n in range(1, 4097, 13)}
     slots = packing.place_lengths(histogram, 4096)

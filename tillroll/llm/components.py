@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.samples import stored
+from tillroll.sources.storage import stored
+
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.logistic import Adam
-from tillroll.llm.samples import stored
 from tillroll.llm.text import LOWER, SpanHashes, owners, rows_of_text, spans
+from tillroll.sources.storage import stored
 
 #: Token ids fit a byte: 0 is beyond the text's edge, then the most frequent words, then buckets for all others.
 WORDS, BUCKETS = 191, 64

@@ -13,13 +13,13 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.ranks import add_running_total
-from tillroll.llm.samples import stored
 from tillroll.llm.text import small_batches
 from tillroll.llm.tokens import encoder
+from tillroll.sources.storage import stored
 
 CAPACITY = 4096
 END_ID = 2
@@ -28,28 +28,32 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, ids
 SLOTS = "length long, first_rank long, last_rank long, first_sequence long, offset long"
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = END_ID, keep: tuple[str, ...] = ()) -> DataFrame:
     """The token ids of each document, in pieces of at most ``capacity`` ids.
 
     The ids are little-endian unsigned 32-bit numbers, ``end_id`` the last of a
     document. A null or empty text is that one id. ``start`` counts the ids of
-    the document before the piece.
+    the document before the piece. Each piece has the columns ``keep`` of its document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_file).encode, end_id.to_bytes(4, "little")
         for batch in small_batches(batches):
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            rows, documents = [], []
+            for number, (doc_id, text) in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)):
                 ids = encode(text) + end
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
                     rows.append((doc_id, start // 4, len(piece) // 4, len(ids) // 4, piece, crc32(piece)))
+                    documents.append(number)
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32"])
+            kept = [batch[name].take(pa.array(documents)) for name in keep]
+            yield pa.RecordBatch.from_arrays(columns + kept, names=["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    used = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *keep)
+    kinds = [f"{name} {used.schema[name].dataType.simpleString()}" for name in keep]
+    return used.mapInArrow(cut, ", ".join([PIECES, *kinds]))
 
 
 def place_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -106,3 +110,33 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True)
     """
     pieces = stored(cut_documents(docs, tokenizer_file), "token-pieces")
     return pack(pieces if with_ids else pieces.drop("ids"))
+
+
+def _number_sequences(first_pieces: DataFrame, order: list[Column]) -> DataFrame:
+    """``sequence_id`` and its ``number`` from 0, in the order of the pieces that the sequences begin with.
+
+    The sorted sequences are stored; a number is the row's place in its file
+    plus the rows of the files before it.
+    """
+    ordered = stored(first_pieces.orderBy(*order).select("sequence_id"), "sequence-order")
+    rows = ordered.select("sequence_id", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    earlier_files = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
+    files = rows.groupBy("file").agg(F.count("*").alias("rows")).select("file", F.coalesce(F.sum("rows").over(earlier_files), F.lit(0)).alias("before"))
+    return rows.join(files, "file").select("sequence_id", (F.col("before") + F.col("row")).alias("number"))
+
+
+def pack_in_order(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """As ``pack_documents``, with the sequences numbered by the order in which the documents lie in their files.
+
+    A sequence has the place of the piece that it begins with, its longest;
+    shorter pieces fill it up wherever they fit. Token ids are moved once, after
+    all places are known.
+    """
+    place = {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
+    documents = docs.select("doc_id", "text").withColumns(place)
+    pieces = stored(cut_documents(documents, tokenizer_file, keep=tuple(place)), "token-pieces")
+    packed = stored(pack(pieces.select("doc_id", "start", "length", *place)), "packed-pieces")
+    order = [F.length("_file"), F.col("_file"), F.col("_block"), F.col("_row"), F.col("start")]
+    numbers = _number_sequences(packed.filter(F.col("offset") == 0), order)
+    numbered = packed.join(numbers, "sequence_id").select("_row", "start", F.col("number").alias("sequence_id"), "offset")
+    return pieces.join(numbered, ["_row", "start"]).select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id", "offset")

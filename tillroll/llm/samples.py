@@ -1,12 +1,10 @@
-"""Labelled texts to learn from, and where operators keep what they write."""
+"""Labelled texts to learn from."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.storage import run_folder
-
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, usable: Column | None = None) -> DataFrame:
     """``doc_id``, ``text`` and integer ``label`` of at most ``rows`` labelled documents.
@@ -26,13 +24,3 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, u
 def fold(doc_id: str | Column, folds: int) -> Column:
     """The fold of a document: the CRC-32 of its id written as text, modulo the number of folds."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % folds
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written once to a table in the shared folder and read from there.
-
-    Later jobs then neither repeat the work nor depend on the executors that did it.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

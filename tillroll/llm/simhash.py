@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.samples import stored
 from tillroll.llm.text import small_batches
+from tillroll.sources.storage import stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.logistic import calibrate, sigmoid
-from tillroll.llm.samples import labelled_sample, stored
+from tillroll.llm.samples import labelled_sample
 from tillroll.llm.text import LOWER, SpanHashes, owners, rows_of_text, spans
+from tillroll.sources.storage import stored
 
 #: Labelled examples that are kept in the index, at most.
 EXAMPLES = 6000

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.samples import stored
+from tillroll.sources.storage import stored
+
 
 #: Smaller payloads are stored each time: a reference would save nothing.
 LEAST_SHARED_BYTES = 100

@@ -27,7 +27,7 @@ class Adam:
 
 
 def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and bias for features as given; they are scaled to equal spread while fitting.
+    """Weights and bias for features as given; to save memory, the array itself is scaled to equal spread.
 
     Without rows of both labels the weights are 0 and the bias follows the share of label 1.
     """
@@ -35,12 +35,14 @@ def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps:
     weights, bias = np.zeros(features.shape[1], np.float32), np.full(1, np.log(share / (1 - share)), np.float32)
     if len(np.unique(labels)) < 2:
         return weights, float(bias[0])
-    middle, spread = features.mean(axis=0), features.std(axis=0) + 1e-4
-    scaled = ((features - middle) / spread).astype(np.float32)
+    middle = features.mean(axis=0)
+    features -= middle
+    spread = np.sqrt(np.einsum("ij,ij->j", features, features) / len(features)) + np.float32(1e-4)
+    features /= spread
     adam = Adam([weights, bias], 0.02)
     for _ in range(steps):
-        off = ((sigmoid(scaled @ weights + bias) - labels) / len(labels)).astype(np.float32)
-        adam.step([scaled.T @ off + penalty * weights, off.sum(keepdims=True)])
+        off = ((sigmoid(features @ weights + bias) - labels) / len(labels)).astype(np.float32)
+        adam.step([features.T @ off + penalty * weights, off.sum(keepdims=True)])
     weights = weights / spread
     return weights, float(bias[0] - middle @ weights)
 

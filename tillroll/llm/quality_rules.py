@@ -128,11 +128,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
 
     sample = labelled_sample(docs, labels, "quality", rows).mapInArrow(features, "label int, features binary").toArrow()
     order = np.argsort([crc32(f.as_buffer()) for f in sample["features"]]).astype(int)  # the same whatever the partitions
-    x = np.array([np.frombuffer(f.as_buffer(), np.float32) for f in sample["features"]], np.float32).reshape(-1, 2 * BUCKETS)[order]
-    y = sample["label"].to_numpy()[order]
-    held = np.arange(len(y)) % 5 == 0
-    weights, bias = logistic.fit(x[~held], y[~held])
-    slope, shift = logistic.calibrate(x[held] @ weights + bias, y[held])
+    y, held = sample["label"].to_numpy()[order], np.arange(len(order)) % 5 == 0
+    seen, kept_back = (np.zeros((len(rows), 2 * BUCKETS), np.float32) for rows in (order[~held], order[held]))
+    for x, picked in ((seen, order[~held]), (kept_back, order[held])):
+        for row, number in enumerate(picked):
+            x[row] = np.frombuffer(sample["features"][int(number)].as_buffer(), np.float32)
+    del sample  # as large as both arrays together
+    weights, bias = logistic.fit(seen, y[~held])
+    slope, shift = logistic.calibrate(kept_back @ weights + bias, y[held])
     return QualityModel(weights * slope, bias * slope + shift)
 
 

@@ -219,3 +219,28 @@ def test_language_model_prefers_the_corpus_order(spark):
     assert found[200]["mean_log_likelihood"] > found[300]["mean_log_likelihood"] + 1
     assert found[200]["n_words"] == 6300 and found[2]["log_likelihood"] == 0 and found[2]["mean_log_likelihood"] is None
     assert language_model.score_documents(docs.limit(0)).count() == 0
+
+
+def test_rare_words_have_likelihoods_of_their_own(spark):
+    common = [(k, " ".join(f"w{k * 7 % 500 + j}" for j in range(200))) for k in range(60)]
+    words = np.array([f"tail{k}" for k in range(3000)])
+    tail = [(100, " ".join(words)), *((101 + k, " ".join(words[:1500])) for k in range(3))]
+    texts = [*common, *tail]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    counts = language_model.count_words(docs)
+    vocabulary = language_model.choose_words(counts)
+    more = language_model.choose_words(counts.withColumn("n", F.col("n") * 1000))
+    assert len(more.frequent) > 5 * len(vocabulary.frequent)
+    encoded = language_model.encode(docs, vocabulary).cache()
+    found = {r["row"]: r["log_shares"] for r in language_model.rare_word_shares(encoded, counts, vocabulary).collect()}
+    n = {r["word"]: r["n"] for r in counts.collect()}
+    hashes = np.array(list(n), np.int64).view(np.uint64)
+    bucket = {w: int(b) for w, b, rare in zip(n, *vocabulary.ids(hashes)) if rare}
+    total = Counter()
+    for w, b in bucket.items():
+        total[b] += n[w]
+    rows = encoded.collect()
+    assert len(rows) == len(texts) and len(bucket) > 1000
+    for r in rows:
+        shares = [np.log(n[w] / total[bucket[w]]) for w in np.frombuffer(r["rare"], np.int64).tolist()]
+        assert np.isclose(found.get(r["row"], 0), sum(shares))

@@ -17,13 +17,15 @@ class Adam:
         self.mean = [np.zeros_like(a) for a in arrays]
         self.square = [np.zeros_like(a) for a in arrays]
 
-    def step(self, gradients: list[np.ndarray]) -> None:
+    def step(self, gradients: list[np.ndarray], rows: list[np.ndarray | None] | None = None) -> None:
+        """``rows`` names the rows that an array's gradient is for, each once; None stands for all."""
         self.steps += 1
         fade = np.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        for a, g, m, s in zip(self.arrays, gradients, self.mean, self.square, strict=True):
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            a -= self.rate * fade * m / (np.sqrt(s) + 1e-8)
+        for a, g, m, s, some in zip(self.arrays, gradients, self.mean, self.square, rows or [None] * len(gradients), strict=True):
+            at = slice(None) if some is None else some
+            m[at] += 0.1 * (g - m[at])
+            s[at] += 0.01 * (g * g - s[at])
+            a[at] -= self.rate * fade * m[at] / (np.sqrt(s[at]) + 1e-8)
 
 
 def fit(features: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:

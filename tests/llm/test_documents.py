@@ -244,3 +244,9 @@ def test_rare_words_have_likelihoods_of_their_own(spark):
     for r in rows:
         shares = [np.log(n[w] / total[bucket[w]]) for w in np.frombuffer(r["rare"], np.int64).tolist()]
         assert np.isclose(found.get(r["row"], 0), sum(shares))
+
+
+def test_language_model_learns_the_word_at_every_position(spark):
+    text = " ".join(["one two three four five six seven eight"] * 800)
+    docs = spark.createDataFrame([(k, text) for k in range(60)], "doc_id long, text string").coalesce(1)
+    assert language_model.score_documents(docs).agg(F.min("mean_log_likelihood")).first()[0] > -0.5

@@ -38,9 +38,8 @@ BUCKET_EVERY = 4
 #: Positions that are seen, from the one to predict.
 WINDOW = (-2, -1, 1, 2)
 HIDDEN = 32
+#: Each masks its share of the positions, so that after the last one every word has been predicted once.
 ROUNDS = 3
-#: In a round one position in so many is masked; each round takes others.
-MASKED = 8
 STEP_WORDS, RATE = 1024, 0.01
 #: Positions that are scored at a time.
 SCORED_WORDS = 16_384
@@ -254,7 +253,7 @@ def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(encoded: DataFrame, side: int, rounds: int = ROUNDS) -> WindowNetwork:
-    """A network trained on all documents; every word is seen, and one in MASKED is predicted in each round."""
+    """A network trained on all documents; each word is predicted in one of the rounds."""
     network = WindowNetwork.fresh(side)
     for turn in range(rounds):
         vector = network.to_vector().astype(np.float32)
@@ -264,7 +263,7 @@ def train(encoded: DataFrame, side: int, rounds: int = ROUNDS) -> WindowNetwork:
             adam = Adam(own.arrays(), RATE / (1 + turn))
             for batch in batches:
                 tokens, at = _joined(batch["ids"])
-                masked = np.random.default_rng(turn).permutation(at[turn::MASKED])
+                masked = np.random.default_rng(turn).permutation(at[turn::rounds])
                 for k in range(0, len(masked), STEP_WORDS):
                     adam.step(*own.gradients(tokens, masked[k : k + STEP_WORDS]))
                 words += len(masked)

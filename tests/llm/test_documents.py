@@ -125,18 +125,21 @@ def test_mixture_keeps_shares_within_a_block(spark, docs):
     assert rows.count() == docs.count() == mixing.interleave(docs, mixing.target_weights(docs)).count()
     assert rows.filter("slot < released or slot >= due or slot is null").count() == 0
     assert mixing.mix(docs.limit(0), mixing.target_weights(docs.limit(0))).count() == 0
-    weights = spark.createDataFrame([("a", 50.0), *((f"s{k}", 1.0) for k in range(50))], "source string, weight double")
-    lanes = mixing.schedule(weights).collect()
-    turns = np.full(1000, -1)
-    for k, lane in enumerate(lanes):
-        turns[lane["turns"]] = k
-    assert (turns >= 0).all()
-    for k, lane in enumerate(lanes):
-        assert np.abs(np.cumsum(turns == k) - np.arange(1, 1001) * lane["slots"] / 1000).max() < 1
     only = mixing.mix(docs, spark.createDataFrame([("s1", 1.0)], "source string, weight double"))
     assert only.filter("slot is null").count() == docs.filter("source is null or source != 's1'").count()
 
 
+@pytest.mark.parametrize("weights", [[50.0] + [1.0] * 50, [136.5] + [43.175] * 20, [float(k) ** 0.5 for k in range(1, 200)]])
+def test_no_source_strays_a_block_from_its_weight(weights):
+    slots = 30_000
+    share = np.array(weights) / sum(weights)
+    places = np.array(list(mixing.place_blocks(weights, [int(slots * s) + 2 for s in share])))
+    assert (places[:slots, 4] == np.arange(slots)).all()
+    for lane, s in enumerate(share):
+        taken = np.cumsum(places[:slots, 0] == lane)
+        assert np.abs(taken - np.arange(1, slots + 1) * s).max() < 1 + 1e-6
+
+
 def test_fingerprints_survive_shifts(spark):
     text = prose(3, 3000)
     rows = [(1, text, text, "x " + text), (2, text, prose(4, 3000), None), (3, None, None, ""), (4, "", "a", text[:2000])]

@@ -6,40 +6,29 @@ before slot ceil((k + 1) / w). Earliest deadline first among the released blocks
 meets every deadline, so at each moment a source has had its share to within
 less than one block.
 
-Shares are whole numbers of slots in a cycle, so the schedule repeats with it:
-one cycle is worked out from the weights, and every block's slot follows from
-its number.
+The schedule is worked out over the whole run, with the weights exactly as they
+are given. That is one step for each block, whatever the number of documents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import heapq
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.ranks import add_running_total
 
 #: Characters in a block.
 BLOCK_CHARS = 65_536
-#: Slots after which the schedule repeats.
-CYCLE = 1000
 #: Sources that are scheduled by themselves; all others share one lane.
 LANES = 100
 REST = "(other sources)"
 
-#: The lane that gets each slot of a cycle, from ``lanes``, an array with the slots of each lane.
-SCHEDULE_SQL = """
-aggregate(
-  sequence(0, {cycle} - 1),
-  struct(transform(lanes, l -> 0) as taken, cast(array() as array<int>) as turns),
-  (done, slot) -> transform(
-    array(array_min(transform(
-      filter(sequence(0, size(lanes) - 1), l -> done.taken[l] * {cycle} div lanes[l] <= slot),
-      l -> struct(((done.taken[l] + 1) * {cycle} + lanes[l] - 1) div lanes[l] as due, l as lane))).lane),
-    next -> struct(
-      transform(done.taken, (n, l) -> n + if(l = next, 1, 0)) as taken,
-      concat(done.turns, array(next)) as turns))[0],
-  done -> done.turns)
-"""
+SLOTS = "lane string, share double, block long, released long, due long, slot long"
 
 
 def volume() -> Column:
@@ -61,27 +50,48 @@ def target_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     return largest.union(rest.dropna()).select("source", F.pow("size", F.lit(power)).alias("weight"))
 
 
-def schedule(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """For each lane its number of slots in a cycle (``slots``) and which they are (``turns``, ascending).
+def place_blocks(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Lane, number, release, deadline and slot of each block, in the order of the slots.
 
-    ``weights`` has ``source`` and a positive ``weight``, for fewer sources than
-    the cycle has slots. Each lane has one slot, and the others are dealt by
-    weight, those left over by the largest remainders.
+    Lane i has ``blocks[i]`` blocks. Positive weights are turned into whole
+    numbers of the same proportions, so nothing is rounded however long the run.
     """
-    lanes = weights.select(F.coalesce("source", F.lit("")).alias("lane"), F.col("weight").cast("double").alias("weight"))
-    everything = Window.partitionBy(F.lit(0))  # as many rows as there are lanes
-    left = F.lit(cycle) - F.count("*").over(everything)
-    due = lanes.withColumn("due", F.col("weight") / F.sum("weight").over(everything) * left).withColumn("whole", F.floor("due"))
-    rank = F.row_number().over(everything.orderBy(F.desc(F.col("due") - F.col("whole")), "lane"))
-    left_over = due.withColumn("left", left - F.sum("whole").over(everything)).withColumn("rank", rank)
-    slots = left_over.select("lane", (1 + F.col("whole") + F.when(F.col("rank") <= F.col("left"), 1).otherwise(0)).cast("int").alias("slots"))
-    together = slots.agg(F.sort_array(F.collect_list(F.struct("lane", "slots"))).alias("all")).select("all", F.col("all.slots").alias("lanes"))
-    turns = together.select("all", F.expr(SCHEDULE_SQL.format(cycle=cycle)).alias("order"))
-    own = F.expr("filter(sequence(0, size(order) - 1), slot -> order[slot] = lane_no)")
-    return turns.selectExpr("posexplode(all) as (lane_no, one)", "order").select("one.lane", "one.slots", own.alias("turns"))
-
-
-def mix(docs: DataFrame, weights: DataFrame, cycle: int = CYCLE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    ratios = [w.as_integer_ratio() for w in weights]
+    common = max((below for _, below in ratios), default=1)  # all are powers of two
+    parts = [above * (common // below) for above, below in ratios]
+    total, slot, done = sum(parts), 0, [0] * len(parts)
+    waiting, ready = [(0, lane) for lane, n in enumerate(blocks) if n], []
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            lane = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, (-(-(done[lane] + 1) * total // parts[lane]), lane))
+        due, lane = heapq.heappop(ready)
+        block = done[lane]
+        yield lane, block, block * total // parts[lane], due, slot
+        done[lane], slot = block + 1, slot + 1
+        if block + 1 < blocks[lane]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[lane], lane))
+
+
+def schedule(lanes: DataFrame) -> DataFrame:
+    """The slot of each block, as rows of SLOTS, from ``lane``, its positive ``weight`` and its number of ``blocks``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        names, weights, blocks = ([row[k] for row in rows] for k in range(3))
+        total = sum(weights)
+        for some in batched(place_blocks(weights, blocks), 50_000):
+            lane, *places = zip(*some, strict=True)
+            columns = [pa.array([names[i] for i in lane], pa.string()), pa.array([weights[i] / total for i in lane]), *(pa.array(p, pa.int64()) for p in places)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lane", "share", "block", "released", "due", "slot"])
+
+    wanted = lanes.select("lane", F.col("weight").cast("double"), F.col("blocks").cast("long"))
+    return wanted.repartition(1).mapInArrow(place, SLOTS)  # a row for each lane
+
+
+def mix(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add to each document its place in the mixture; in the order of ``slot`` the sources interleave.
 
     New columns, which replace any of the same name: ``lane``, ``share`` (of all
@@ -89,27 +99,21 @@ def mix(docs: DataFrame, weights: DataFrame, cycle: int = CYCLE, block_chars: in
     block's first slot and the slot before which it has to come), and ``slot``.
 
     Every document stays. Sources that ``weights`` doesn't list share the lane
-    REST; if that isn't listed either, they have no slot and come last. A source that has run out leaves its later slots
-    empty, and the others go on in their proportions. A null source counts as an
-    empty name. A document of several blocks stands where its first one does.
+    REST; if that isn't listed either, they have no slot and come last. A source
+    that has run out leaves its later slots empty, and the others go on in their
+    proportions. A null source counts as an empty name. A document of several
+    blocks stands where its first one does.
     """
     made = ["lane", "share", "block", "released", "due", "slot"]
     docs = docs.drop(*made)
-    lanes = schedule(weights, cycle).select(F.col("lane").alias("_lane"), "slots", "turns")
-    listed = lanes.select(F.col("_lane").alias("_listed"))
+    listed = weights.select(F.coalesce("source", F.lit("")).alias("_listed"), "weight")
     named = docs.withColumn("_source", F.coalesce("source", F.lit("")))
-    placed = named.join(F.broadcast(listed), F.col("_source") == F.col("_listed"), "left").withColumn("lane", F.coalesce("_listed", F.lit(REST)))
+    placed = named.join(F.broadcast(listed.select("_listed")), F.col("_source") == F.col("_listed"), "left").withColumn("lane", F.coalesce("_listed", F.lit(REST)))
+    sizes = placed.groupBy("lane").agg(F.ceil(F.sum(volume()) / block_chars).alias("blocks"))
+    lanes = listed.join(sizes, F.col("_listed") == F.col("lane"), "left").select(F.col("_listed").alias("lane"), "weight", F.coalesce("blocks", F.lit(0)).alias("blocks"))
     before = add_running_total(placed, "lane", volume(), ["doc_id"], "_before")
-    blocks = before.withColumn("block", F.floor(F.col("_before") / block_chars)).join(F.broadcast(lanes), F.col("lane") == F.col("_lane"), "left")
-    return blocks.select(
-        *docs.columns,
-        "lane",
-        (F.col("slots") / cycle).alias("share"),
-        "block",
-        F.expr(f"block * {cycle} div slots").alias("released"),
-        F.expr(f"((block + 1) * {cycle} + slots - 1) div slots").alias("due"),
-        F.expr(f"block div slots * {cycle} + turns[cast(block % slots as int)]").alias("slot"),
-    )
+    blocks = before.withColumn("block", F.floor(F.col("_before") / block_chars))
+    return blocks.join(schedule(lanes), ["lane", "block"], "left").select(*docs.columns, *made)
 
 
 def interleave(docs: DataFrame, weights: DataFrame) -> DataFrame:

@@ -140,6 +140,14 @@ def test_no_source_strays_a_block_from_its_weight(weights):
         assert np.abs(taken - np.arange(1, slots + 1) * s).max() < 1 + 1e-6
 
 
+def test_every_source_has_a_share_of_its_own_in_the_mixture(spark):
+    rows = [(k, f"s{k % 300}", "x" * 99) for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mix(docs, mixing.target_weights(docs), block_chars=100).collect()
+    assert len(found) == 900 and {r["lane"] for r in found} == {f"s{k}" for k in range(300)}
+    assert all(np.isclose(r["share"], 1 / 300) and r["slot"] // 300 == r["block"] for r in found)
+
+
 def test_fingerprints_survive_shifts(spark):
     text = prose(3, 3000)
     rows = [(1, text, text, "x " + text), (2, text, prose(4, 3000), None), (3, None, None, ""), (4, "", "a", text[:2000])]

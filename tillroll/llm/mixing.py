@@ -24,10 +24,6 @@ from tillroll.llm.ranks import add_running_total
 
 #: Characters in a block.
 BLOCK_CHARS = 65_536
-#: Sources that are scheduled by themselves; all others share one lane.
-LANES = 100
-REST = "(other sources)"
-
 SLOTS = "lane string, share double, block long, released long, due long, slot long"
 
 
@@ -40,14 +36,10 @@ def target_weights(docs: DataFrame, power: float = 0.5) -> DataFrame:
     """``source`` and ``weight`` from the volume of each source, raised to ``power``.
 
     With 1 each source has its natural share, with 0 all have the same; between
-    them small sources gain and large ones give way. The LANES largest sources
-    are listed, and then REST with the volume of all others if there are any.
+    them small sources gain and large ones give way.
     """
     named = docs.select(F.coalesce("source", F.lit("")).alias("source"), volume().alias("size"))
-    sizes = named.groupBy("source").agg(F.sum("size").alias("size"))
-    largest = sizes.orderBy(F.desc("size"), "source").limit(LANES)
-    rest = sizes.join(largest.select("source"), "source", "left_anti").agg(F.lit(REST).alias("source"), F.sum("size").alias("size"))
-    return largest.union(rest.dropna()).select("source", F.pow("size", F.lit(power)).alias("weight"))
+    return named.groupBy("source").agg(F.pow(F.sum("size"), F.lit(power)).alias("weight"))
 
 
 def place_blocks(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -98,19 +90,18 @@ def mix(docs: DataFrame, weights: DataFrame, block_chars: int = BLOCK_CHARS) ->
     slots), ``block`` (number within the lane), ``released`` and ``due`` (the
     block's first slot and the slot before which it has to come), and ``slot``.
 
-    Every document stays. Sources that ``weights`` doesn't list share the lane
-    REST; if that isn't listed either, they have no slot and come last. A source
-    that has run out leaves its later slots empty, and the others go on in their
-    proportions. A null source counts as an empty name. A document of several
-    blocks stands where its first one does.
+    Every source is a lane, and every document stays. Sources that ``weights``
+    doesn't list have no slot and come last. A source that has run out leaves its
+    later slots empty, and the others go on in their proportions. A null source
+    counts as an empty name. A document of several blocks stands where its first
+    one does.
     """
     made = ["lane", "share", "block", "released", "due", "slot"]
     docs = docs.drop(*made)
-    listed = weights.select(F.coalesce("source", F.lit("")).alias("_listed"), "weight")
-    named = docs.withColumn("_source", F.coalesce("source", F.lit("")))
-    placed = named.join(F.broadcast(listed.select("_listed")), F.col("_source") == F.col("_listed"), "left").withColumn("lane", F.coalesce("_listed", F.lit(REST)))
+    placed = docs.withColumn("lane", F.coalesce("source", F.lit("")))
     sizes = placed.groupBy("lane").agg(F.ceil(F.sum(volume()) / block_chars).alias("blocks"))
-    lanes = listed.join(sizes, F.col("_listed") == F.col("lane"), "left").select(F.col("_listed").alias("lane"), "weight", F.coalesce("blocks", F.lit(0)).alias("blocks"))
+    listed = weights.select(F.coalesce("source", F.lit("")).alias("lane"), "weight")
+    lanes = listed.join(sizes, "lane", "left").select("lane", "weight", F.coalesce("blocks", F.lit(0)).alias("blocks"))
     before = add_running_total(placed, "lane", volume(), ["doc_id"], "_before")
     blocks = before.withColumn("block", F.floor(F.col("_before") / block_chars))
     return blocks.join(schedule(lanes), ["lane", "block"], "left").select(*docs.columns, *made)

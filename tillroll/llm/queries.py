@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language_model, line_quality, mixing, packing, quality_rules, simhash, token_files, toxicity, warc
+from tillroll.llm import filter_audit, language_model, line_quality, mixing, packing, pieces, quality_rules, simhash, token_files, toxicity, warc
 from tillroll.llm.samples import fold
 from tillroll.llm.tokens import default_tokenizer
 from tillroll.sources.storage import run_folder, table_path
@@ -75,3 +75,19 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     )
     start = (F.col("shard_start") + F.col("start_in_shard")).alias("start")
     return rows.join(token_files.shard_starts(spark, folder), "shard").select("doc_id", start, "n_tokens", "ids_crc32")
+
+
+def encoded_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and checksum of each document's piece ids, and a checksum of the text decoded from them."""
+    found = pieces.encode_documents(_read(spark, tables, "documents"), pieces.default_pieces())
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove in each of their orders, by language."""
+    return filter_audit.audit_filters(filter_audit.failed_filters(_read(spark, tables, "documents")), _read(spark, tables, "labels"))

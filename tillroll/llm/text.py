@@ -29,8 +29,8 @@ _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches, cut so that each holds about BATCH_BYTES of text or one row."""
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that each holds about ``size`` bytes of text or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,7 +38,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> It
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BATCH_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import junk, labelled, odd_documents, prose
@@ -16,20 +17,22 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = 2**63
 
 
-def test_matrix_holds_the_words_of_every_text(spark):
+@pytest.mark.parametrize("bits", [term_matrix.CODE_BITS, 3])
+def test_matrix_holds_the_words_of_every_text(spark, bits):
     docs = odd_documents(spark).select("doc_id", "text").repartition(3)
     shards = stored(term_matrix.count_terms(docs), "shards")
-    terms = {r["term"]: r["word"] for r in term_matrix.dictionary(shards).collect()}
-    assert sorted(terms) == list(range(len(set(terms.values()))))
-    matrix = term_matrix.number_columns(shards, term_matrix.dictionary(shards))
-    found = []
+    assert (len(term_matrix.later_words(shards, bits)) > 0) == (bits == 3)
+    matrix = term_matrix.number_columns(shards, bits)
+    terms, found = {}, []
     for shard in matrix.collect():
+        word = dict(zip(shard["terms"], shard["words"], strict=True))
+        assert all(terms.setdefault(t, w) == w for t, w in word.items())
         for row, start, end in zip(shard["rows"], [0, *shard["row_ends"]], shard["row_ends"]):
-            found.append((row["doc_id"], frozenset((terms[c], n) for c, n in zip(shard["columns"][start:end], shard["counts"][start:end], strict=True))))
-    assert Counter(found) == Counter((r["doc_id"], frozenset(Counter(WORD.findall(r["text"] or "")).items())) for r in docs.collect())
-    totals = term_matrix.row_totals(matrix).collect()
+            found.append((row["doc_id"], frozenset((word[c], n) for c, n in zip(shard["columns"][start:end], shard["counts"][start:end], strict=True))))
     words = [(r["doc_id"], WORD.findall(r["text"] or "")) for r in docs.collect()]
-    assert Counter(map(tuple, totals)) == Counter((d, len(w), len(set(w))) for d, w in words)
+    assert len(terms) == len({w for _, found_words in words for w in found_words})
+    assert Counter(found) == Counter((d, frozenset(Counter(w).items())) for d, w in words)
+    assert Counter(map(tuple, term_matrix.row_totals(matrix).collect())) == Counter((d, len(w), len(set(w))) for d, w in words)
 
 
 def plain_failures(docs: list) -> list[tuple[str, object, str]]:

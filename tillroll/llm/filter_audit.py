@@ -7,12 +7,13 @@ then be worked out from these few counts, without another look at a text.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.term_matrix import count_terms, dictionary, number_columns, row_totals
+from tillroll.llm.term_matrix import count_terms, number_columns, row_totals
 from tillroll.sources.storage import stored
 
 #: The filters: too few words, too many repeated words, too many capitals, marks of code or markup, copies.
@@ -21,7 +22,7 @@ MIN_WORDS = 100
 #: Smallest share of distinct words, and largest of capitals, in hundredths.
 MIN_DISTINCT = 80
 MAX_CAPITALS = 10
-MARKS = "[#$%&*|]"
+MARKS = "#$%&*|"
 
 _LAST = 2**63 - 1
 
@@ -42,11 +43,11 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         "lang",
         "text",
         F.sha2("text", 256).alias("digest"),
-        (100 * F.regexp_count("text", F.lit("[A-Z]")) > MAX_CAPITALS * F.char_length("text")).alias("c"),
-        F.col("text").rlike(MARKS).alias("d"),
+        (100 * F.char_length(F.regexp_replace("text", "[^A-Z]+", "")) > MAX_CAPITALS * F.char_length("text")).alias("c"),
+        reduce(Column.__or__, [F.contains("text", F.lit(mark)) for mark in MARKS]).alias("d"),
     )
     shards = stored(count_terms(rows), "term-counts")
-    counted = stored(row_totals(number_columns(shards, dictionary(shards))), "document-totals")
+    counted = stored(row_totals(number_columns(shards)), "document-totals")
     # joined by id and text, not by text alone: a text that a third of all documents share must not meet in one task
     first = counted.groupBy("digest").agg(F.min("place").alias("place")).withColumn("e", F.lit(False))
     failures = [
@@ -84,7 +85,7 @@ def audit_filters(failed: DataFrame, labels: DataFrame) -> DataFrame:
     earlier = F.col("failed").bitwiseAND(F.col("before")) != 0
     fails = F.col("failed").bitwiseAND(F.col("own")) != 0
 
-    def total(amount: str, where: F.Column) -> F.Column:
+    def total(amount: str, where: Column) -> Column:
         return F.sum(F.when(where, F.col(amount)).otherwise(0))
 
     # a document that fails k filters goes at each of them in one of k orders

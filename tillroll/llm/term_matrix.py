@@ -2,8 +2,7 @@
 
 Texts are first counted against a dictionary of their own shard. The words of all
 shards then get one number each across the corpus, and the shards' columns are
-renumbered by it. A frequent word crosses the network once for each shard, not
-once for each document.
+renumbered by it where they are; only the distinct words cross the network.
 """
 
 from __future__ import annotations
@@ -13,15 +12,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.ranks import add_running_total
 from tillroll.llm.text import BLANK, flat, owners, small_batches, spans
-from tillroll.sources.storage import stored
 
 #: Bytes of text in a shard; a longer text is a shard by itself.
 SHARD_BYTES = 8 << 20
+#: Bits of a word's hash that its number is made from.
+CODE_BITS = 60
+
 
 def words_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, inside: np.ndarray) -> pa.Array:
     """The marked runs of bytes as an array of words, without a step for each word."""
@@ -68,19 +68,47 @@ def count_terms(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, f"shard long, rows array<struct<{row}>>, row_ends array<int>, columns array<int>, counts array<int>, words array<string>")
 
 
-def dictionary(shards: DataFrame) -> DataFrame:
-    """``word`` and ``term``, its number from 0 on, for every word of the corpus."""
-    words = stored(shards.select(F.explode("words").alias("word")).distinct().withColumn("all", F.lit(0)), "dictionary")
-    return add_running_total(words, "all", F.lit(1), ["word"], "term").drop("all")
+def _code(word: Column, bits: int) -> Column:
+    """A number from ``bits`` bits of the word's hash, with room above it for words that share them."""
+    return F.shiftleft(F.pmod(F.xxhash64(word), F.lit(1 << bits)), 63 - bits)
+
+
+def later_words(shards: DataFrame, bits: int = CODE_BITS) -> dict[str, int]:
+    """The words of the corpus whose code a smaller word has too, each with how many smaller words have it.
+
+    By chance there are about 4,000 of them among 100 billion distinct words.
+    """
+    words = shards.select(F.explode("words").alias("word")).distinct().withColumn("code", _code(F.col("word"), bits))
+    shared = [r["code"] for r in words.groupBy("code").count().filter("count > 1").collect()]
+    if not shared:
+        return {}
+    rank = F.row_number().over(Window.partitionBy("code").orderBy("word")) - 1
+    clashing = words.filter(F.col("code").isin(shared)).select("word", rank.alias("rank")).filter("rank > 0").collect()
+    if max(r["rank"] for r in clashing) >= 1 << (63 - bits):
+        raise ValueError(f"too many words share one of the {1 << bits} codes")
+    return {r["word"]: r["rank"] for r in clashing}
+
+
+def number_columns(shards: DataFrame, bits: int = CODE_BITS) -> DataFrame:
+    """The shards with columns numbered across the corpus: equal words have equal ``terms``, and only they.
+
+    A word's number follows from its hash, so only the words of the dictionary
+    cross the network, to find the few that would share a number.
+    """
+    later = later_words(shards, bits)
+    ranks = F.create_map(*[F.lit(v) for item in later.items() for v in item]) if later else None
+    term = (lambda w: _code(w, bits) + F.coalesce(ranks[w], F.lit(0))) if later else (lambda w: _code(w, bits))
+    numbered = shards.withColumn("terms", F.transform("words", term)).withColumn("columns", F.col("columns").cast("array<long>"))
 
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                columns = row["terms"].flatten().take(row["columns"].flatten())
+                at = row.schema.get_field_index("columns")
+                yield row.set_column(at, "columns", pa.ListArray.from_arrays([0, len(columns)], columns))
 
-def number_columns(shards: DataFrame, terms: DataFrame) -> DataFrame:
-    """The shards with columns numbered by the corpus-wide ``terms`` instead of their own words."""
-    placed = shards.select("shard", F.posexplode("words").alias("place", "word")).join(terms, "word")
-    in_order = F.transform(F.sort_array(F.collect_list(F.struct("place", "term"))), lambda t: t["term"])
-    own = placed.groupBy("shard").agg(in_order.alias("terms"))
-    numbered = F.transform("columns", lambda column: F.get("terms", column)).alias("columns")
-    return shards.join(own, "shard", "left").select("shard", "rows", "row_ends", numbered, "counts")
+    return numbered.mapInArrow(renumber, numbered.schema)
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

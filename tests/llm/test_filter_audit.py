@@ -23,14 +23,14 @@ def test_matrix_holds_the_words_of_every_text(spark, bits):
     shards = stored(term_matrix.count_terms(docs), "shards")
     assert (len(term_matrix.later_words(shards, bits)) > 0) == (bits == 3)
     matrix = term_matrix.number_columns(shards, bits)
-    terms, found = {}, []
+    pairs = term_matrix.dictionary(shards, bits).collect()
+    word, found = {r["term"]: r["word"] for r in pairs}, []
+    assert len(pairs) == len(word)
     for shard in matrix.collect():
-        word = dict(zip(shard["terms"], shard["words"], strict=True))
-        assert all(terms.setdefault(t, w) == w for t, w in word.items())
         for row, start, end in zip(shard["rows"], [0, *shard["row_ends"]], shard["row_ends"]):
             found.append((row["doc_id"], frozenset((word[c], n) for c, n in zip(shard["columns"][start:end], shard["counts"][start:end], strict=True))))
     words = [(r["doc_id"], WORD.findall(r["text"] or "")) for r in docs.collect()]
-    assert len(terms) == len({w for _, found_words in words for w in found_words})
+    assert len(word) == len({w for _, found_words in words for w in found_words})
     assert Counter(found) == Counter((d, frozenset(Counter(w).items())) for d, w in words)
     assert Counter(map(tuple, term_matrix.row_totals(matrix).collect())) == Counter((d, len(w), len(set(w))) for d, w in words)
 

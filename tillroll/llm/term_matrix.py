@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.text import BLANK, flat, owners, small_batches, spans
 
 #: Bytes of text in a shard; a longer text is a shard by itself.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 #: Bits of a word's hash that its number is made from.
 CODE_BITS = 60
 
@@ -89,16 +89,28 @@ def later_words(shards: DataFrame, bits: int = CODE_BITS) -> dict[str, int]:
     return {r["word"]: r["rank"] for r in clashing}
 
 
+def _terms(shards: DataFrame, bits: int) -> Column:
+    """The corpus-wide number of each of a shard's ``words``: equal words have equal numbers, and only they."""
+    later = later_words(shards, bits)
+    if not later:
+        return F.transform("words", lambda word: _code(word, bits))
+    ranks = F.create_map(*[F.lit(v) for item in later.items() for v in item])
+    return F.transform("words", lambda word: _code(word, bits) + F.coalesce(ranks[word], F.lit(0)))
+
+
+def dictionary(shards: DataFrame, bits: int = CODE_BITS) -> DataFrame:
+    """Each ``word`` of the corpus with its number ``term``."""
+    pairs = F.arrays_zip(F.col("words").alias("word"), _terms(shards, bits).alias("term"))
+    return shards.select(F.inline(pairs).alias("word", "term")).distinct()
+
+
 def number_columns(shards: DataFrame, bits: int = CODE_BITS) -> DataFrame:
-    """The shards with columns numbered across the corpus: equal words have equal ``terms``, and only they.
+    """The shards with columns numbered by the dictionary of the corpus instead of by their own words.
 
     A word's number follows from its hash, so only the words of the dictionary
     cross the network, to find the few that would share a number.
     """
-    later = later_words(shards, bits)
-    ranks = F.create_map(*[F.lit(v) for item in later.items() for v in item]) if later else None
-    term = (lambda w: _code(w, bits) + F.coalesce(ranks[w], F.lit(0))) if later else (lambda w: _code(w, bits))
-    numbered = shards.withColumn("terms", F.transform("words", term)).withColumn("columns", F.col("columns").cast("array<long>"))
+    numbered = shards.select("shard", "rows", "row_ends", "columns", "counts", _terms(shards, bits).alias("terms"))
 
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,9 +118,10 @@ def number_columns(shards: DataFrame, bits: int = CODE_BITS) -> DataFrame:
                 row = batch.slice(k, 1)
                 columns = row["terms"].flatten().take(row["columns"].flatten())
                 at = row.schema.get_field_index("columns")
-                yield row.set_column(at, "columns", pa.ListArray.from_arrays([0, len(columns)], columns))
+                yield row.set_column(at, "columns", pa.ListArray.from_arrays([0, len(columns)], columns)).drop_columns(["terms"])
 
-    return numbered.mapInArrow(renumber, numbered.schema)
+    rows = shards.schema["rows"].dataType.simpleString()
+    return numbered.mapInArrow(renumber, f"shard long, rows {rows}, row_ends array<int>, columns array<long>, counts array<int>")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

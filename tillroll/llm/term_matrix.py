@@ -109,6 +109,7 @@ def number_columns(shards: DataFrame, bits: int = CODE_BITS) -> DataFrame:
 
     A word's number follows from its hash, so only the words of the dictionary
     cross the network, to find the few that would share a number.
+    ``row_sums`` has the sum of each row's counts.
     """
     numbered = shards.select("shard", "rows", "row_ends", "columns", "counts", _terms(shards, bits).alias("terms"))
 
@@ -116,25 +117,20 @@ def number_columns(shards: DataFrame, bits: int = CODE_BITS) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1)
-                columns = row["terms"].flatten().take(row["columns"].flatten())
-                at = row.schema.get_field_index("columns")
-                yield row.set_column(at, "columns", pa.ListArray.from_arrays([0, len(columns)], columns)).drop_columns(["terms"])
+                ends, columns, counts, terms = (row[name].flatten() for name in ("row_ends", "columns", "counts", "terms"))
+                upto = np.concatenate(([0], np.cumsum(counts.to_numpy(), dtype=np.int64)))[np.concatenate(([0], ends.to_numpy()))]
+                made = [pa.ListArray.from_arrays([0, len(values)], values) for values in (terms.take(columns), pa.array(np.diff(upto)))]
+                yield pa.RecordBatch.from_arrays(
+                    [row["shard"], row["rows"], row["row_ends"], made[0], row["counts"], made[1]],
+                    names=["shard", "rows", "row_ends", "columns", "counts", "row_sums"],
+                )
 
     rows = shards.schema["rows"].dataType.simpleString()
-    return numbered.mapInArrow(renumber, f"shard long, rows {rows}, row_ends array<int>, columns array<long>, counts array<int>")
+    return numbered.mapInArrow(renumber, f"shard long, rows {rows}, row_ends array<int>, columns array<long>, counts array<int>, row_sums array<long>")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """``n_words``, the sum of each document's row, and ``n_distinct``, how many of its cells are not zero."""
-    kept = matrix.schema["rows"].dataType.elementType
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                rows, ends, counts = (batch[name].slice(k, 1).flatten() for name in ("rows", "row_ends", "counts"))
-                ends = np.concatenate(([0], ends.to_numpy()))
-                totals = np.concatenate(([0], np.cumsum(counts.to_numpy(), dtype=np.int64)))[ends]
-                yield pa.RecordBatch.from_arrays([*rows.flatten(), *[pa.array(np.diff(v), pa.int64()) for v in (totals, ends)]], names=[*kept.names, "n_words", "n_distinct"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
-    return matrix.select("rows", "row_ends", "columns", "counts").mapInArrow(add_up, f"{fields}, n_words long, n_distinct long")
+    cells = F.zip_with("row_ends", F.concat(F.array(F.lit(0)), "row_ends"), lambda end, before: (end - before).cast("long"))
+    documents = F.arrays_zip(F.col("rows").alias("row"), F.col("row_sums").alias("n_words"), cells.alias("n_distinct"))
+    return matrix.select(F.inline(documents).alias("row", "n_words", "n_distinct")).filter("row is not null").select("row.*", "n_words", "n_distinct")

@@ -97,14 +97,18 @@ def write_batch_summaries(lines: DataFrame, folder: str, batch: str = BATCH) ->
     so rerunning a batch replaces that batch's summary, also when none of its
     lines are kept any more, and leaves the others. Range partitioning keeps a
     batch's rows together yet lets a batch with a large share of the data be
-    written by several tasks.
+    written by several tasks. Rows are sorted by grain, so that a scan for one
+    grain skips most of the others. The name stays a column of its own, as a
+    partition cannot have an empty one.
     """
     (
         summarize_batches(lines, batch)
         .repartitionByRange("batch", "grain", "key")
+        .sortWithinPartitions("batch", "grain", "key")
+        .withColumn("part", F.col("batch"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("part")
         .parquet(folder)
     )
     return read_batch_summaries(lines.sparkSession, folder)

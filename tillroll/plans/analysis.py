@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import expressions as X
+from tillroll.operators import cancellations
 from tillroll.operators import summaries as S
 from tillroll.operators.sales import rank_all, top_n
 
@@ -125,14 +126,20 @@ def sections(r: Results, extra_counts: list[DataFrame] | None = None) -> DataFra
     return out
 
 
-def summary_store(lines: DataFrame, path: str, on_error: str = "fail") -> DataFrame:
-    """Summarise all loaded lines once, store the summary, return it read back.
+def store_summary(summary: DataFrame, path: str) -> DataFrame:
+    """Write a summary once, in a part for each grain, and return it read back.
 
-    Storing the (small) summary cuts the lineage: the report, the exported
-    tables and the returned sections all read it instead of rescanning lines.
+    Storing the summary cuts the lineage: the report, the exported tables and
+    the returned sections all read it instead of rescanning lines, and each of
+    them only the part for its own grain.
     """
-    S.summarize(lines, include_removed=True, on_error=on_error).write.mode("overwrite").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    summary.repartitionByRange("grain", "key").write.mode("overwrite").partitionBy("grain").parquet(path)
+    return summary.sparkSession.read.schema(summary.schema).parquet(path)
+
+
+def summary_store(lines: DataFrame, path: str, on_error: str = "fail") -> DataFrame:
+    """Summarise all loaded lines once and store the summary."""
+    return store_summary(S.summarize(lines, include_removed=True, on_error=on_error), path)
 
 
 def analyze_summary(merged: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -163,8 +170,7 @@ def analyze_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
     """
     kept = (F.col("status") == "ok") & X.is_kept()
     summary = S.summarize(ingested, keep=kept, month=X.month_of("invoice_time"))
-    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
-    merged = ingested.sparkSession.read.parquet(f"{out_dir}/summary")
+    merged = store_summary(summary, f"{out_dir}/summary")
     quarantined = ingested.filter(F.col("status") == "quarantined").agg(
         F.count(F.lit(1)).alias("rows_quarantined")
     )
@@ -229,3 +235,20 @@ FROM ({KEPT_REVENUE_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 2
 ANALYZE_LINES_SQL = _sections_sql(True)
 
 MERGED_SECTIONS_SQL = _sections_sql(False)
+
+
+def net_sales_report(current: DataFrame, out_dir: str) -> DataFrame:
+    """The six results over current lines, with cancelled units taken off the sales that they cancel.
+
+    Adds ``unmatched_units``, the cancelled units that found no sale. The result
+    is written as a table to ``out_dir/report``.
+    """
+    spark = current.sparkSession
+    matches = cancellations.matched_cancellations(current)
+    matches.write.mode("overwrite").parquet(f"{out_dir}/matches")
+    matches = spark.read.schema(matches.schema).parquet(f"{out_dir}/matches")
+    summary = store_summary(S.summarize(cancellations.net_sales(current, matches)), f"{out_dir}/summary")
+    unmatched = _scalar(cancellations.unmatched_units(matches), "unmatched_units")
+    report = sections(results(summary, with_counts=False), [unmatched])
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.schema(report.schema).parquet(f"{out_dir}/report")

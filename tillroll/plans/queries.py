@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, batches, breakdowns, chunks, cleaning, customers, deliveries, sales, upserts
+from tillroll.operators import approx, baskets, batches, breakdowns, cancellations, chunks, cleaning, customers, deliveries, sales, upserts
 from tillroll.plans import analysis, reports
 from tillroll.sources.storage import read_lines, run_folder, stored, table_path
 
@@ -281,3 +281,16 @@ def redelivery_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 def net_monthly_sales(spark: SparkSession, tables: str) -> DataFrame:
     return deliveries.net_monthly_sales(lines(spark, tables))
+
+
+def current(spark: SparkSession, tables: str) -> DataFrame:
+    """Each delivered file's lines as last delivered, stored once for jobs that read them several times."""
+    return stored(upserts.current_lines(lines(spark, tables)), "current-lines")
+
+
+def matched_cancellations(spark: SparkSession, tables: str) -> DataFrame:
+    return cancellations.matched_cancellations(current(spark, tables))
+
+
+def net_sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    return analysis.net_sales_report(current(spark, tables), run_folder(spark, "net_sales_report"))

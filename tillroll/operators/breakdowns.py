@@ -48,7 +48,7 @@ def customer_repeat_rate(clean: DataFrame) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _name(texts: pd.Series) -> pd.Series:
+def product_name(texts: pd.Series) -> pd.Series:
     """A description without what drifts: composed, lower-cased, and without white space."""
     return texts.map(lambda t: "".join(unicodedata.normalize("NFC", t).lower().split()))
 
@@ -61,5 +61,5 @@ def product_code_variants(lines: DataFrame) -> DataFrame:
     """
     pairs = lines.filter(F.col("description").isNotNull()).groupBy("stock_code", "description").agg(F.count("*").alias("lines"))
     same = Window.partitionBy("stock_code", "name")
-    named = pairs.withColumn("name", _name("description")).withColumn("variants", F.count("*").over(same))
+    named = pairs.withColumn("name", product_name("description")).withColumn("variants", F.count("*").over(same))
     return named.select("stock_code", "description", "lines", "variants")

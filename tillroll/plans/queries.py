@@ -11,7 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, baskets, batches, breakdowns, cancellations, chunks, cleaning, customers, deliveries, sales, upserts
+from tillroll.operators import (
+    approx,
+    baskets,
+    batches,
+    breakdowns,
+    cancellations,
+    chunks,
+    cleaning,
+    corrections,
+    customers,
+    deliveries,
+    misspellings,
+    periods,
+    prices,
+    sales,
+    sequences,
+    upserts,
+)
 from tillroll.plans import analysis, reports
 from tillroll.sources.storage import read_lines, run_folder, stored, table_path
 
@@ -294,3 +311,33 @@ def matched_cancellations(spark: SparkSession, tables: str) -> DataFrame:
 
 def net_sales_report(spark: SparkSession, tables: str) -> DataFrame:
     return analysis.net_sales_report(current(spark, tables), run_folder(spark, "net_sales_report"))
+
+
+def corrected_sales_summary(spark: SparkSession, tables: str) -> DataFrame:
+    store = run_folder(spark, "corrected_sales_summary")
+    for deliveries in _in_two_steps(lines(spark, tables)):
+        corrections.apply_deliveries(spark, store, deliveries)
+    return corrections.read_totals(spark, store)
+
+
+def unusual_prices(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_folder(spark, "unusual_prices")
+    for deliveries in _in_two_steps(lines(spark, tables)):
+        prices.upsert_prices(spark, f"{out}/lines", f"{out}/prices", deliveries)
+    usual = stored(prices.usual_prices(spark, f"{out}/prices"), "usual-prices")
+    return prices.unusual_prices(upserts.read_current_lines(spark, f"{out}/lines"), usual)
+
+
+# --- customers and products over time -------------------------------------------------------
+
+
+def customers_in_period(spark: SparkSession, tables: str) -> DataFrame:
+    return periods.customers_in_periods(stored(periods.summarize_customers(kept(spark, tables)), "customers-by-month"))
+
+
+def purchase_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    return sequences.purchase_sequences(stored(sequences.purchased_products(kept(spark, tables)), "purchased-products"))
+
+
+def misspelt_products(spark: SparkSession, tables: str) -> DataFrame:
+    return misspellings.misspelt_products(stored(misspellings.product_names(lines(spark, tables)), "product-names"))

@@ -129,15 +129,30 @@ def test_mixture_keeps_shares_within_a_block(spark, docs):
     assert only.filter("slot is null").count() == docs.filter("source is null or source != 's1'").count()
 
 
-@pytest.mark.parametrize("weights", [[50.0] + [1.0] * 50, [136.5] + [43.175] * 20, [float(k) ** 0.5 for k in range(1, 200)]])
-def test_no_source_strays_a_block_from_its_weight(weights):
-    slots = 30_000
-    share = np.array(weights) / sum(weights)
-    places = np.array(list(mixing.place_blocks(weights, [int(slots * s) + 2 for s in share])))
-    assert (places[:slots, 4] == np.arange(slots)).all()
-    for lane, s in enumerate(share):
-        taken = np.cumsum(places[:slots, 0] == lane)
-        assert np.abs(taken - np.arange(1, slots + 1) * s).max() < 1 + 1e-6
+@pytest.mark.parametrize("weights", [[50.0] + [1.0] * 50, [136.5] + [43.175] * 20, [float(k) ** 0.5 for k in range(1, 200)], [9000.0, 500.0] + [1.0] * 700])
+def test_no_source_strays_a_block_from_its_weight(spark, weights):
+    lanes = mixing.schedule(spark.createDataFrame([(f"s{k}", w) for k, w in enumerate(weights)], "source string, weight double")).collect()
+    cycle = lanes[0]["cycle"]
+    assert sorted(t for r in lanes for t in r["turns"]) == list(range(cycle))
+    for r in lanes:
+        share = weights[int(r["lane"][1:])] / sum(weights)
+        block = share * cycle / r["slots"]  # volume of the source's blocks, where an average one is 1
+        taken = np.cumsum(np.isin(np.arange(30 * cycle) % cycle, r["turns"])) * block
+        assert np.isclose(r["share"], share) and np.abs(taken - np.arange(1, 30 * cycle + 1) * share).max() < block * (1 + 1e-6)
+
+
+def test_documents_follow_exact_weights(spark):
+    rows = [(k, "abc"[min(2, k % 7)], "x" * (99 + k % 5)) for k in range(7000)]
+    weights = spark.createDataFrame([("a", 0.3), ("a", 0.31), ("b", 1.234), ("c", 0.0), ("d", -1.0), ("e", None), (None, 0.5)], "source string, weight double")
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights, cycle=7, block_chars=1000).collect()
+    assert len(found) == 7000 and all((r["slot"] is None) == (r["source"] == "c") for r in found)
+    assert all(r["released"] <= r["slot"] < r["due"] for r in found if r["source"] != "c")
+    taken, total = Counter(), 0.61 + 1.234 + 0.5
+    for r in sorted((r for r in found if r["source"] != "c"), key=lambda r: r["slot"]):
+        taken[r["source"]] += len(r["text"]) + 1
+        due = (r["slot"] + 1) * 1000
+        if r["source"] == "b":  # within a block and a document
+            assert abs(taken["b"] - due * 1.234 / total) < 1000 * 7 * 1.234 / total / 4 + 2000
 
 
 def test_every_source_has_a_share_of_its_own_in_the_mixture(spark):

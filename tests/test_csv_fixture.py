@@ -138,6 +138,11 @@ def test_line_breaks_in_quotes_are_kept_exactly(spark, tmp_path):
     ]
 
 
+def test_a_quoted_field_may_end_in_a_carriage_return(spark, tmp_path):
+    rows = _scan(spark, tmp_path / "cr", a=f'{HEADER}\n1,S,D,1,,1,1,"mug\r"\n2,S,D,1,,1,1,mug\n', b=f'{HEADER}\r\n3,S,D,1,,1,1,mug\r\n4,S,D,1,,1,1,"mug"')
+    assert [r["country"] for r in rows] == ["mug\r", "mug", "mug", "mug"]
+
+
 def test_columns_are_found_at_any_position(spark, tmp_path):
     extra = ",".join(f"extra{i}" for i in range(150))
     rows = _scan(spark, tmp_path / "wide", a=f"{extra},{HEADER}\n{',' * 150}7,S,D,1,,1,1,X\n", b=f"{HEADER}\n8,S,D,1,,1,1,Z\n")

@@ -45,6 +45,12 @@ def test_product_sets_match_counting_every_set(spark):
     assert baskets.frequent_product_sets(baskets.invoice_products(lines.limit(0))).collect() == []
 
 
+def test_no_product_is_frequent_enough(spark):
+    lines = make_lines(spark, [dict(invoice=str(n), description=f"P{n}") for n in range(150)])
+    found = baskets.frequent_product_sets(baskets.invoice_products(lines))
+    assert found.collect() == [] and found.columns == ["products", "invoices", "support", "lift"]
+
+
 @pytest.fixture(scope="module")
 def delivered_twice(spark):
     first, second = (datetime.datetime(2021, 2, day) for day in (1, 2))

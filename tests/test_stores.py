@@ -9,7 +9,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from tests.lines import make_lines
-from tillroll.operators import approx, chunks, cleaning, sales, upserts
+from tillroll.operators import approx, batches, chunks, cleaning, sales, upserts
 from tillroll.plans import reports
 from tillroll.plans import analysis
 from tillroll.operators import summaries as S
@@ -119,8 +119,8 @@ def test_heavy_hitters_find_keys_spread_thinly_over_partitions(spark):
     lines = spark.createDataFrame(spark.sparkContext.parallelize(parts, 20).flatMap(lambda p: p), "customer_id long, quantity long")
     top = approx.heavy_hitters(lines, "customer_id", F.col("quantity"), 5, capacity=64)
     assert [tuple(r) for r in top.collect()] == [(c, 160.0) for c in range(5)]
-    with pytest.raises(ValueError, match="may be missing"):
-        approx.heavy_hitters(lines, "customer_id", F.col("quantity"), 5, capacity=16)
+    # too few keys are kept to tell, so all are added up
+    assert approx.heavy_hitters(lines, "customer_id", F.col("quantity"), 5, capacity=16).collect() == top.collect()
 
 
 def test_report_quotes_fields_and_numbers_lines(spark):
@@ -158,3 +158,11 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, tmp_path):
     assert "ReadSchema: struct<invoice:string,description:string,quantity:bigint,price:double>" in plan
     monthly = sales.monthly_sales(clean)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in monthly
+
+
+def test_a_file_may_have_an_empty_name(spark, tmp_path):
+    lines = make_lines(spark, [{"file_name": ""}, {"file_name": "a"}])
+    stored = batches.write_batch_summaries(lines, str(tmp_path / "s"))
+    assert {r["batch"] for r in stored.collect()} == {"", "a"}
+    batches.write_batch_summaries(make_lines(spark, [{"file_name": "", "invoice": "C1"}]), str(tmp_path / "s"))
+    assert {r["batch"] for r in batches.read_batch_summaries(spark, str(tmp_path / "s")).collect()} == {"a"}

@@ -7,8 +7,8 @@ Weighted top-k goes over the lines twice. The first pass finds candidates: each
 partition keeps a bounded number of keys, and whenever it has to drop some it
 remembers the largest weight it dropped. No key can have lost more than the sum
 of those. The second pass gives the candidates their exact totals. If a key that
-was dropped everywhere could still belong to the answer, the job fails and says
-so instead of answering.
+was dropped everywhere could still belong to the answer, as with many keys of
+about the same weight, the totals of all keys are taken instead.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ def _summarize(capacity: int):
 def heavy_hitters(df: DataFrame, key: str, weight: Column, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """The ``n`` keys of the largest total ``weight`` (never negative), with exact totals as ``total``.
 
-    Raises ``ValueError`` if the bounded summaries cannot rule out that a key is
-    missing; a larger ``capacity`` then helps.
+    If the bounded summaries cannot rule out that a key is missing, all keys get
+    exact totals, which takes a full shuffle; a larger ``capacity`` avoids it.
     """
     pairs = df.select(F.col(key).alias("k"), weight.cast("double").alias("w")).filter(F.col("k").isNotNull())
     kind = pairs.schema["k"].dataType.simpleString()
@@ -69,7 +69,7 @@ def heavy_hitters(df: DataFrame, key: str, weight: Column, n: int = 10, capacity
     found = exact.orderBy(F.desc("total"), F.asc("k")).limit(n).collect()
     summary.unpersist()
     if lost > 0 and (len(found) < n or found[-1]["total"] < lost):
-        raise ValueError(f"a {key} with a total of up to {lost:g} may be missing from the top {n}; raise the capacity of {capacity} keys")
+        found = pairs.groupBy("k").agg(F.sum("w").alias("total")).orderBy(F.desc("total"), F.asc("k")).limit(n).collect()
     return df.sparkSession.createDataFrame(found, exact.schema).withColumnRenamed("k", key)
 
 

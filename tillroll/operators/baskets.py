@@ -28,7 +28,9 @@ def frequent_product_sets(pairs: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     needed = max(1, -(-baskets // one_in))
     single = pairs.groupBy("description").agg(F.count("*").alias("holding")).filter(F.col("holding") >= needed)
     items = pairs.join(single, "description").groupBy("invoice").agg(F.collect_list("description").alias("items"))
-    gathered = max(1, items.count())
+    gathered = items.count()
+    if not gathered:
+        return pairs.sparkSession.createDataFrame([], "products array<string>, invoices bigint, support double, lift double")
     # The share is taken of the gathered baskets and rounded up to a count; half a basket less keeps it at ``needed``.
     found = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / gathered).fit(items).freqItemsets
     sets = found.filter(F.size("items") > 1).select(F.sort_array("items").alias("products"), F.col("freq").alias("invoices"))

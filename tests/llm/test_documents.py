@@ -74,6 +74,25 @@ def test_sequences_follow_the_order_of_the_files(spark, docs, tmp_path):
     assert len(once) > 5 and once == sorted(once)
 
 
+def test_a_mixture_holds_in_every_stretch_of_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_DOCS", 400)
+    words = {"a": 900, "b": 200, "c": 40}  # sources of long and short documents
+    rows = [(k, prose(k, words["abc"[k % 3]]), "abc"[k % 3]) for k in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").filter("source <> 'a' or doc_id % 4 = 0")
+    weights = spark.createDataFrame([("a", 0.5), ("b", 0.4), ("c", 0.1)], "source string, weight double")
+    mixing.mix(docs, weights, cycle=20, block_chars=3000).orderBy("slot").coalesce(1).write.parquet(str(tmp_path / "mixed"))
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    pieces = packing.pack_in_order(mixed, default_tokenizer()).join(docs.select("doc_id", "source"), "doc_id").collect()
+    sequences = max(p["sequence_id"] for p in pieces) + 1
+    assert sequences * 4096 < 1.03 * sum(p["length"] for p in pieces)
+    tokens = np.zeros((sequences, 3))
+    for p in pieces:
+        tokens[p["sequence_id"], "abc".index(p["source"])] += p["length"]
+    whole = int(0.8 * sequences)  # by then no source has run out
+    for part in np.array_split(tokens[:whole], 4):
+        assert np.allclose(part.sum(axis=0) / part.sum(), [0.5, 0.4, 0.1], atol=0.05)
+
+
 def test_lengths_are_placed_whole_and_tightly():
     histogram = {n: 1 + n % 7 for n in range(1, 4097, 13)}
     slots = packing.place_lengths(histogram, 4096)

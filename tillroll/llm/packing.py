@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.ranks import add_running_total
@@ -23,6 +23,9 @@ from tillroll.sources.storage import stored
 
 CAPACITY = 4096
 END_ID = 2
+#: Documents that are packed together where their order is to be kept, and what tells such a stretch.
+STRETCH_DOCS = 10_000
+STRETCH = ["_file", "_block", "_part"]
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, ids_crc32 long"
 SLOTS = "length long, first_rank long, last_rank long, first_sequence long, offset long"
@@ -60,7 +63,7 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, i
     """Where the pieces of each length go, as rows of SLOTS.
 
     Longest lengths first, each goes to the sequences that are shortest so far,
-    or opens new ones if none has room. Sequences that are filled alike are
+    or opens as many as it can fill by itself if none has room. Sequences that are filled alike are
     handled as one pattern with a count: of a length's pieces, those of rank
     ``first_rank`` to ``last_rank`` go to the sequences from ``first_sequence``
     on, one to each, at ``offset``.
@@ -72,8 +75,8 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[int, i
             if patterns and patterns[0][0] + length <= capacity:
                 used, first, count = heapq.heappop(patterns)
             else:
-                used, first, count = 0, opened, left
-                opened += left
+                used, first, count = 0, opened, -(-left // (capacity // length))
+                opened += count
             filled = min(count, left)
             slots.append((length, rank, rank + filled - 1, first, used))
             if used + length < capacity:
@@ -112,31 +115,36 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, with_ids: bool = True)
     return pack(pieces if with_ids else pieces.drop("ids"))
 
 
-def _number_sequences(first_pieces: DataFrame, order: list[Column]) -> DataFrame:
-    """``sequence_id`` and its ``number`` from 0, in the order of the pieces that the sequences begin with.
-
-    The sorted sequences are stored; a number is the row's place in its file
-    plus the rows of the files before it.
-    """
-    ordered = stored(first_pieces.orderBy(*order).select("sequence_id"), "sequence-order")
-    rows = ordered.select("sequence_id", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    earlier_files = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)  # one row a file
-    files = rows.groupBy("file").agg(F.count("*").alias("rows")).select("file", F.coalesce(F.sum("rows").over(earlier_files), F.lit(0)).alias("before"))
-    return rows.join(files, "file").select("sequence_id", (F.col("before") + F.col("row")).alias("number"))
+def _place_stretch(histogram: pa.Table) -> pa.Table:
+    """``place_lengths`` for the pieces of one stretch."""
+    slots = place_lengths(dict(zip(histogram["length"].to_pylist(), histogram["count"].to_pylist(), strict=True)), CAPACITY)
+    names = [field.split()[0] for field in SLOTS.split(", ")]
+    columns = {name: pa.array(values, pa.int64()) for name, values in zip(names, zip(*slots, strict=True), strict=True)}
+    return pa.table({c: pa.repeat(histogram[c][0], len(slots)) for c in STRETCH} | columns)
 
 
 def pack_in_order(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """As ``pack_documents``, with the sequences numbered by the order in which the documents lie in their files.
+    """As ``pack_documents``, with the sequences in the order in which the documents lie in their files.
 
-    A sequence has the place of the piece that it begins with, its longest;
-    shorter pieces fill it up wherever they fit. Token ids are moved once, after
-    all places are known.
+    Documents that lie together, STRETCH_DOCS at most, form a stretch, which is
+    packed by itself. So every piece stays within its stretch, and what is mixed
+    in the files is mixed in the sequences. Within a stretch, a sequence has the
+    place of the piece that it begins with, its longest. Token ids are moved
+    once, after all places are known.
     """
     place = {"_file": F.input_file_name(), "_block": F.input_file_block_start(), "_row": F.monotonically_increasing_id()}
     documents = docs.select("doc_id", "text").withColumns(place)
     pieces = stored(cut_documents(documents, tokenizer_file, keep=tuple(place)), "token-pieces")
-    packed = stored(pack(pieces.select("doc_id", "start", "length", *place)), "packed-pieces")
-    order = [F.length("_file"), F.col("_file"), F.col("_block"), F.col("_row"), F.col("start")]
-    numbers = _number_sequences(packed.filter(F.col("offset") == 0), order)
-    numbered = packed.join(numbers, "sequence_id").select("_row", "start", F.col("number").alias("sequence_id"), "offset")
+    light = pieces.select("start", "length", *place, F.floor(F.col("_row") / STRETCH_DOCS).alias("_part"))
+    stretches = ", ".join(f"{c} {light.schema[c].dataType.simpleString()}" for c in STRETCH)
+    slots = light.groupBy(*STRETCH, "length").count().groupBy(*STRETCH).applyInArrow(_place_stretch, f"{stretches}, {SLOTS}")
+    ranked = light.withColumn("rank", F.row_number().over(Window.partitionBy(*STRETCH, "length").orderBy("_row", "start")) - 1)
+    placed = ranked.join(slots, [*STRETCH, "length"]).filter("rank between first_rank and last_rank")
+    placed = placed.withColumn("sequence", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
+    begins = F.min(F.when(F.col("offset") == 0, F.struct("_row", "start"))).over(Window.partitionBy(*STRETCH, "sequence"))
+    placed = placed.withColumn("begins", begins).withColumn("number", F.dense_rank().over(Window.partitionBy(*STRETCH).orderBy("begins")))
+    placed = stored(placed.select(*STRETCH, "_row", "start", "number", "offset"), "packed-pieces")
+    in_order = Window.orderBy(F.length("_file"), "_file", "_block", "_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a stretch
+    before = placed.groupBy(*STRETCH).agg(F.max("number").alias("most")).select(*STRETCH, F.coalesce(F.sum("most").over(in_order), F.lit(0)).alias("before"))
+    numbered = placed.join(before, STRETCH).select("_row", "start", (F.col("before") + F.col("number") - 1).alias("sequence_id"), "offset")
     return pieces.join(numbered, ["_row", "start"]).select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id", "offset")

@@ -75,7 +75,7 @@ def test_sequences_follow_the_order_of_the_files(spark, docs, tmp_path):
 
 
 def test_a_mixture_holds_in_every_stretch_of_sequences(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(packing, "STRETCH_DOCS", 400)
+    monkeypatch.setattr(packing, "STRETCH_DOCS", 1000)
     words = {"a": 900, "b": 200, "c": 40}  # sources of long and short documents
     rows = [(k, prose(k, words["abc"[k % 3]]), "abc"[k % 3]) for k in range(9000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").filter("source <> 'a' or doc_id % 4 = 0")

@@ -147,4 +147,5 @@ def pack_in_order(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     in_order = Window.orderBy(F.length("_file"), "_file", "_block", "_part").rowsBetween(Window.unboundedPreceding, -1)  # one row a stretch
     before = placed.groupBy(*STRETCH).agg(F.max("number").alias("most")).select(*STRETCH, F.coalesce(F.sum("most").over(in_order), F.lit(0)).alias("before"))
     numbered = placed.join(before, STRETCH).select("_row", "start", (F.col("before") + F.col("number") - 1).alias("sequence_id"), "offset")
-    return pieces.join(numbered, ["_row", "start"]).select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id", "offset")
+    # by shuffle at every size: places grow with the documents
+    return pieces.join(numbered.hint("merge"), ["_row", "start"]).select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "sequence_id", "offset")

@@ -7,6 +7,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,6 +16,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.odd_rows import junk, labelled, odd_documents, prose, rude
 from tillroll.llm import fingerprints, language_model, line_quality, mixing, packing, quality_rules, simhash, token_files, toxicity
 from tillroll.llm.samples import fold
+from tillroll.llm.text import flat
 from tillroll.llm.tokens import default_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -249,12 +251,36 @@ def test_toxicity_finds_held_out_insults_with_evidence(spark):
     assert scores.count() == docs.count() and scores.filter("score is null").count() == 0
     for r in scores.filter("doc_id >= 1000").collect():
         assert (r["score"] >= 0.3) == (r["doc_id"] >= 1060) == bool(r["evidence"])
-    query = model.examples[3]
-    exact = np.sort(model.examples @ query)[::-1][: toxicity.NEIGHBOURS]
-    assert np.allclose(model.nearest(query)[1], exact[exact > 0], atol=1e-5)
     assert toxicity.score_toxicity(docs, toxicity.train(docs.limit(0), labels)).count() == docs.count()
 
 
+def test_nearest_examples_match_a_plain_cosine_over_all_words(spark):
+    pick = np.random.default_rng(5)
+    texts = [" ".join(f"{'Xy'[n % 2]}é{'abcdefgh'[w % 8]}{'ijklmnop'[w // 8]}" for w in pick.zipf(1.3, 40) % 64) for n in range(300)]
+    texts += [texts[3], texts[3], "", None, "once only"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    label = {k: int(k % 7 == 0) for k in range(len(texts)) if k % 3 or k >= 300}
+    model = toxicity.train(docs, spark.createDataFrame(list(label.items()), "doc_id long, toxic int"))
+
+    words = [Counter(re.findall("[^ ]+", "".join(c.lower() if c.isascii() else c for c in t or ""))) for t in texts]
+    share, weight = sum(label.values()) / len(label), {}
+    for word in set().union(*(words[k] for k in label)):
+        having = [label[k] for k in label if word in words[k]]
+        telling = (sum(having) - len(having) * share) ** 2 / (len(having) * share * (1 - share))
+        weight[word] = (np.log((len(texts) + 1) / (sum(word in w for w in words) + 1)) + 0.1) * (1 + 2 * telling)
+    vectors = [{w: np.log1p(n) * weight[w] for w, n in found.items() if w in weight} for found in words]
+    length = [np.sqrt(sum(v * v for v in vector.values())) for vector in vectors]
+    for k, text in enumerate(texts):
+        if not vectors[k]:
+            continue
+        plain = {j: sum(v * vectors[j].get(w, 0) for w, v in vectors[k].items()) / length[k] / length[j] for j in label if vectors[j]}
+        data, offsets = flat(pa.array([text]))
+        _, places, counts = toxicity.known_terms(*toxicity.text_words(data, offsets), model.terms)
+        near, cosines = model.index.nearest(places, toxicity.unit_vectors(np.zeros_like(places), places, counts, model.weights))
+        assert np.allclose(cosines, [c for c in sorted(plain.values(), reverse=True)[: toxicity.NEIGHBOURS] if c > 0])
+        assert np.allclose(cosines, [plain[j] for j in model.names[near].tolist()])
+
+
 def test_language_model_prefers_the_corpus_order(spark):
     cycle = " ".join(("one two three four five six seven " * 900).split())
     mixed = cycle.split()

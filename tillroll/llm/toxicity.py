@@ -1,11 +1,12 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. Terms are words
-and the beginnings of words, so that inflected and compound forms are found
-too; only terms that labelled examples tie to toxicity, or to its absence, count.
-An inverted index in blocks of examples keeps the largest weight of each term
-in each block. It bounds the cosine of a whole block, and blocks that cannot
-hold one of the nearest examples are passed over.
+Texts are compared by the exact cosine of their TF-IDF vectors. Every word that
+an example has is a term. A term weighs the more the fewer documents have it,
+and the more clearly it tells toxic examples from others.
+
+An inverted index lists the examples of each term in blocks, with the largest
+weight in each block. These weights bound the cosine of all examples in a block,
+and blocks that cannot hold one of the nearest examples are passed over.
 """
 
 from __future__ import annotations
@@ -25,83 +26,114 @@ from tillroll.sources.storage import stored
 
 #: Labelled examples that are kept in the index, at most.
 EXAMPLES = 6000
-#: Terms that count, at most: those that set the two labels apart most clearly.
-TERMS = 1024
 NEIGHBOURS = 16
 #: Examples in a block of the index.
 BLOCK = 64
+#: Blocks that are looked at first, those of the largest bounds.
+FIRST_BLOCKS = 4
 #: A document counts as toxic from this score on.
 MIN_SCORE = 0.3
-#: Beginnings of words, in bytes; a whole word is a term as well.
-PREFIXES = range(4, 11)
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-def text_terms(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of every term as often as it stands there; if ``known`` terms (sorted) are given, those only, by their place."""
+def text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of every word: a run of letters, with A-Z lower-cased."""
     starts, ends = spans(_LETTERS[data], offsets)
-    hashes, docs, found = SpanHashes(LOWER[data]), [], []
-    doc = owners(starts, offsets)
-    maybe = None
-    if known is not None:
-        maybe = np.zeros(1 << 18, bool)
-        maybe[(known >> np.uint64(46)).astype(np.int64)] = True
-    for size in (0, *PREFIXES):
-        at = np.flatnonzero(ends - starts > size) if size else np.arange(len(starts))
-        terms = hashes.of(starts[at], starts[at] + size if size else ends[at])
-        if maybe is not None:
-            some = np.flatnonzero(maybe[(terms >> np.uint64(46)).astype(np.int64)])
-            place = np.minimum(np.searchsorted(known, terms[some]), len(known) - 1)
-            right = known[place] == terms[some]
-            at, terms = at[some[right]], place[right]
-        docs.append(doc[at])
-        found.append(terms)
-    return np.concatenate(docs), np.concatenate(found)
-
-
-def _vectors(docs: np.ndarray, places: np.ndarray, size: int, weights: np.ndarray) -> np.ndarray:
-    """A TF-IDF row of length 1 for each text; zeros if it has none of the terms."""
-    counts = np.bincount(docs * len(weights) + places, minlength=size * len(weights)).reshape(size, len(weights))
-    rows = np.log1p(counts) * weights
-    return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    return owners(starts, offsets), SpanHashes(LOWER[data]).of(starts, ends)
+
+
+def known_terms(docs: np.ndarray, words: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, place among ``terms`` (sorted) and count of each different term of each text."""
+    places = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
+    right = terms[places] == words
+    pairs, counts = np.unique(docs[right] * len(terms) + places[right], return_counts=True)
+    return *np.divmod(pairs, len(terms)), counts
+
+
+def unit_vectors(docs: np.ndarray, places: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The TF-IDF values of each text's terms, scaled so that its vector has length 1."""
+    values = np.log1p(counts) * weights[places]
+    return values / np.sqrt(np.bincount(docs, values * values))[docs] if len(docs) else values
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
+@dataclass
+class BlockMaxIndex:
+    """Examples by term. A run holds those of one term in one block.
+
+    Term ``t`` has the runs from ``runs[t]`` to ``runs[t + 1]``, and run ``r`` the postings
+    from ``postings[r]`` to ``postings[r + 1]``.
+    """
+
+    size: int
+    runs: np.ndarray
+    block: np.ndarray
+    largest: np.ndarray
+    postings: np.ndarray
+    example: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def build(cls, examples: np.ndarray, places: np.ndarray, values: np.ndarray, size: int, terms: int) -> BlockMaxIndex:
+        order = np.lexsort((examples, places))
+        examples, places, values = examples[order], places[order], values[order]
+        block = examples // BLOCK
+        first = np.flatnonzero(np.concatenate(([True], (places[1:] != places[:-1]) | (block[1:] != block[:-1]))))
+        runs = np.searchsorted(places[first], np.arange(terms + 1))
+        return cls(size, runs, block[first], np.maximum.reduceat(values, first), np.append(first, len(values)), examples, values)
+
+    def nearest(self, places: np.ndarray, values: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """The NEIGHBOURS examples of the largest cosine above 0, and their cosines; ties go to the smaller place."""
+        sizes = self.runs[places + 1] - self.runs[places]
+        runs, values = _ranges(self.runs[places], sizes), np.repeat(values, sizes)
+        block = self.block[runs]
+        limits = np.bincount(block, values * self.largest[runs], minlength=-(-self.size // BLOCK))
+        cosines = np.zeros(self.size)
+
+        def look(chosen: np.ndarray) -> float:
+            """Add the cosines of the chosen blocks; the least one that is among the largest so far."""
+            inside = chosen[block]
+            starts, ends = self.postings[runs[inside]], self.postings[runs[inside] + 1]
+            at = _ranges(starts, ends - starts)
+            cosines[:] += np.bincount(self.example[at], self.value[at] * np.repeat(values[inside], ends - starts), minlength=self.size)
+            if leave_out >= 0:
+                cosines[leave_out] = 0
+            rank = max(self.size - NEIGHBOURS, 0)
+            return np.partition(cosines, rank)[rank]
+
+        first = np.zeros(len(limits), bool)
+        first[np.argsort(-limits, kind="stable")[:FIRST_BLOCKS]] = True
+        least = look(first)
+        least = look(~first & (limits > least - 1e-9))
+        near = np.flatnonzero((cosines >= least) & (cosines > 0))
+        near = near[np.argsort(-cosines[near], kind="stable")][:NEIGHBOURS]
+        return near, cosines[near]
 
 
 @dataclass
 class ToxicityModel:
     terms: np.ndarray
     weights: np.ndarray
-    #: Vectors of the examples, one block after the other, their labels and their documents.
-    examples: np.ndarray
+    #: None if there are no examples with words.
+    index: BlockMaxIndex | None
+    #: Labels and documents of the examples.
     labels: np.ndarray
     names: np.ndarray
-    #: The largest weight of each term in each block.
-    bounds: np.ndarray
     slope: float = 1.0
     shift: float = 0.0
-    #: The vote for a text that has none of the terms.
+    #: The vote for a text that shares no word with an example.
     without: float = 0.0
 
-    def nearest(self, query: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The NEIGHBOURS examples of the largest cosine and their cosines; ties go to the smaller place."""
-        used = np.flatnonzero(query)
-        part = query[used]
-        limits = self.bounds[:, used] @ part
-        best, cosines = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        for block in np.argsort(-limits, kind="stable"):
-            if len(best) == NEIGHBOURS and limits[block] < cosines[-1] - 1e-5 or limits[block] <= 0:
-                break
-            at = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.labels)))
-            at = at[at != leave_out]
-            best, cosines = np.append(best, at), np.append(cosines, self.examples[at][:, used] @ part)
-            order = np.lexsort((best, -cosines))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best[cosines > 0], cosines[cosines > 0]
-
-    def vote(self, query: np.ndarray, leave_out: int = -1) -> tuple[float, list[int]]:
+    def vote(self, places: np.ndarray, values: np.ndarray, leave_out: int = -1) -> tuple[float, list[int]]:
         """The share of toxic neighbours, the near ones counting more, as log odds; and the nearest toxic examples."""
-        near, cosines = self.nearest(query, leave_out)
+        near, cosines = self.index.nearest(places, values, leave_out)
         if not len(near):
             return self.without, []
         weight = 1 / (1.05 - np.minimum(cosines, 1))
@@ -112,42 +144,26 @@ class ToxicityModel:
     def score(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
         size = len(offsets) - 1
         votes, evidence = np.full(size, self.without), [[] for _ in range(size)]
-        if len(self.terms):
-            docs, places = text_terms(data, offsets, self.terms)
-            with_terms, docs = np.unique(docs, return_inverse=True)
-            seen: dict[bytes, tuple[float, list[int]]] = {}
-            for doc, row in zip(with_terms.tolist(), _vectors(docs, places, len(with_terms), self.weights), strict=True):
-                key = row.tobytes()
-                if key not in seen:
-                    seen[key] = self.vote(row)
-                votes[doc], evidence[doc] = seen[key]
+        if self.index:
+            docs, places, counts = known_terms(*text_words(data, offsets), self.terms)
+            values = unit_vectors(docs, places, counts, self.weights)
+            bounds = np.searchsorted(docs, np.arange(size + 1))
+            for doc in np.flatnonzero(np.diff(bounds)).tolist():
+                own = slice(bounds[doc], bounds[doc + 1])
+                votes[doc], evidence[doc] = self.vote(places[own], values[own])
         return sigmoid(self.slope * votes + self.shift), evidence
 
 
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The TERMS terms whose presence sets toxic examples apart most clearly, by the chi-square statistic."""
+def _example_words(sample: DataFrame) -> pa.Table:
+    """``doc_id``, ``label`` and ``words`` (the hashes of all words, repeats included) of each example, by id."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in rows_of_text(batches):
-            label = batch["label"].to_numpy()
-            docs, found = text_terms(data, offsets)
-            order = np.lexsort((docs, found))
-            docs, found = docs[order], found[order]
-            once = np.concatenate(([True], (found[1:] != found[:-1]) | (docs[1:] != docs[:-1])))[: len(docs)]
-            docs, found = docs[once], found[once]
-            terms, first = np.unique(found, return_index=True)
-            toxic = np.add.reduceat(label[docs], first) if len(first) else first
-            columns = [terms.view(np.int64), np.diff(np.append(first, len(docs))), toxic]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["term", "n", "toxic"])
-
-    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < toxic < total:
-        return np.zeros(0, np.uint64)
-    counts = sample.mapInArrow(count, "term long, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    share = toxic / total
-    surprise = (F.col("toxic") - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share))
-    top = counts.filter("n >= 5").withColumn("surprise", surprise).filter("surprise > 10").orderBy(F.desc("surprise"), "term").limit(TERMS)
-    return np.sort(np.array([r["term"] for r in top.select("term").collect()], np.int64).view(np.uint64))
+            docs, found = text_words(data, offsets)
+            parts = [p.tobytes() for p in np.split(found, np.searchsorted(docs, np.arange(1, batch.num_rows)))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(parts, pa.binary())], names=["doc_id", "label", "words"])
+
+    return sample.mapInArrow(words, "doc_id long, label int, words binary").toArrow().sort_by([("doc_id", "ascending"), ("words", "ascending")])
 
 
 def _document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, int]:
@@ -156,52 +172,56 @@ def _document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms) + 1, np.int64)
         for batch, data, offsets in rows_of_text(batches):
-            found, places = text_terms(data, offsets, terms)
-            total[:-1] += np.bincount(np.unique(found * len(terms) + places) % len(terms), minlength=len(terms))
+            total[:-1] += np.bincount(known_terms(*text_words(data, offsets), terms)[1], minlength=len(terms))
             total[-1] += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "n"])
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(len(terms) + 1, np.int64)
-    for place, n in rows:
-        found[place] = n
+    found[rows["place"].to_numpy()] = rows["n"].to_numpy()
     return found[:-1], int(found[-1])
 
 
+def _telling(places: np.ndarray, toxic: np.ndarray, share: float, terms: int) -> np.ndarray:
+    """How far the toxic share of each term's examples is from that of all: the chi-square statistic."""
+    n, found = np.bincount(places, minlength=terms), np.bincount(places, toxic, minlength=terms)
+    return (found - n * share) ** 2 / (n * share * (1 - share))
+
+
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows: int = EXAMPLES) -> ToxicityModel:
-    """Choose terms, weigh them by their frequency in all documents, and index at most ``rows`` labelled examples.
+    """Index at most ``rows`` labelled examples with all their words, weighed by their frequency in all documents.
 
     ``usable`` limits the labels that may be seen, as a condition on ``doc_id``.
     The scores are calibrated on the examples, each judged by the others.
+    Without examples of both labels all texts score alike.
     """
-    sample = stored(labelled_sample(docs, labels, "toxic", rows, usable), "labelled-examples")
-    terms = _telling_terms(sample)
-    share = sample.agg((F.coalesce(F.sum("label"), F.lit(0)) + 1) / (F.count("*") + 2)).first()[0]
-    prior = float(np.log(share / (1 - share)))
-    none = np.zeros((0, len(terms)), np.float32)
-    if not len(terms):
-        return ToxicityModel(terms, np.zeros(0), none, np.zeros(0, int), np.zeros(0, int), none, without=prior)
+    found = _example_words(stored(labelled_sample(docs, labels, "toxic", rows, usable), "labelled-examples"))
+    toxic, names = found["label"].to_numpy() == 1, found["doc_id"].to_numpy()
+    prior = (toxic.sum() + 1) / (len(toxic) + 2)
+    words = [np.frombuffer(w.as_buffer(), np.uint64) for w in found["words"]]
+    terms = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]))
+    if not len(terms) or toxic.all() or not toxic.any():
+        return ToxicityModel(terms, np.zeros(0), None, toxic, names, without=float(np.log(prior / (1 - prior))))
     frequencies, size = _document_frequencies(docs, terms)
-    weights = np.log((size + 1) / (frequencies + 1)) + 0.1
-
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in rows_of_text(batches):
-            rows = _vectors(*text_terms(data, offsets, terms), batch.num_rows, weights)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array([r.tobytes() for r in rows], pa.binary())], names=["doc_id", "label", "row"])
-
-    found = sample.mapInArrow(vectors, "doc_id long, label int, row binary").toArrow().sort_by("doc_id")
-    examples = np.array([np.frombuffer(r.as_buffer(), np.float32) for r in found["row"]])
-    label, names = found["label"].to_numpy(), found["doc_id"].to_numpy()
-    empty = ~examples.any(axis=1)
-    without = (label[empty].sum() + share) / (empty.sum() + 1)
-    order = np.flatnonzero(~empty)
-    order = order[np.argsort(np.argmax(examples[order], axis=1), kind="stable")]  # like examples share blocks
-    examples, label_of, names = examples[order], label[order], names[order]
-    bounds = np.maximum.reduceat(examples, np.arange(0, len(examples), BLOCK), axis=0)
-    without = float(np.log(without / (1 - without)))
-    model = ToxicityModel(terms, weights, examples, label_of, names, bounds, without=without)
-    votes = np.array([model.vote(row, k)[0] for k, row in enumerate(examples)] + [without] * int(empty.sum()))
-    slope, shift = calibrate(votes, np.concatenate((label_of, label[empty])))
+    owner, places, counts = known_terms(np.repeat(np.arange(len(words)), [len(w) for w in words]), np.concatenate(words), terms)
+    weights = (np.log((size + 1) / (frequencies + 1)) + 0.1) * (1 + 2 * _telling(places, toxic[owner], toxic.mean(), len(terms)))
+    values = unit_vectors(owner, places, counts, weights)
+
+    strongest = np.full(len(words), len(terms))  # examples with the same strongest term share blocks; those without words come last
+    by_value = np.argsort(values, kind="stable")
+    strongest[owner[by_value]] = places[by_value]
+    order = np.argsort(strongest, kind="stable")
+    place_of = np.argsort(order)
+    empty = strongest == len(terms)
+    without = (toxic[empty].sum() + prior) / (empty.sum() + 1)
+    index = BlockMaxIndex.build(place_of[owner], places, values, int((~empty).sum()), len(terms))
+    model = ToxicityModel(terms, weights, index, toxic[order], names[order], without=float(np.log(without / (1 - without))))
+    votes, bounds = np.full(len(words), model.without), np.searchsorted(owner, np.arange(len(words) + 1))
+    for k in np.flatnonzero(~empty).tolist():
+        own = slice(bounds[k], bounds[k + 1])
+        votes[k] = model.vote(places[own], values[own], int(place_of[k]))[0]
+    slope, shift = calibrate(votes, toxic.astype(np.int64))
     return replace(model, slope=slope, shift=shift)
 
 
@@ -209,7 +229,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is more toxic) and ``evidence`` for each document.
 
     ``evidence`` names up to three toxic examples among the nearest. A null or
-    empty text, and one without any telling term, scores as such examples do.
+    empty text, and one that shares no word with an example, scores as examples
+    without words do.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,7 @@ from tillroll.operators import (
     prices,
     sales,
     sequences,
+    trends,
     upserts,
 )
 from tillroll.plans import analysis, reports
@@ -341,3 +342,19 @@ def purchase_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 def misspelt_products(spark: SparkSession, tables: str) -> DataFrame:
     return misspellings.misspelt_products(stored(misspellings.product_names(lines(spark, tables)), "product-names"))
+
+
+def basket_size_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.basket_size_trend(lines(spark, tables))
+
+
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.cohort_retention(lines(spark, tables))
+
+
+def price_periods(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.price_periods(lines(spark, tables))
+
+
+def revenue_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.revenue_forecast(stored(trends.country_months(lines(spark, tables)), "country-months"))

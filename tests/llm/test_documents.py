@@ -127,6 +127,12 @@ def test_near_duplicates_match_all_pairs(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_without_ids_all_stay(spark):
+    texts = [(None, prose(1)), (None, prose(1)), (None, prose(2)), (5, prose(3)), (None, prose(3)), (None, None)]
+    kept = simhash.keep_one_each(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, prose(1)), (None, prose(2)), (5, prose(3)), (None, None)} and len(kept) == 4
+
+
 def test_key_positions_meet_any_four_shared_bytes():
     from itertools import combinations
 

@@ -153,10 +153,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def keep_one_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id. Of rows with that same id one stays.
 
-    Rows without an id cannot be told apart and count as one document.
+    Rows without an id count as the same document if their texts are equal, and
+    stay only if no document with an id is in their group.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    same = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    once = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(0)))
-    return same.withColumn("_copy", once).filter("_copy = 1").drop("_copy")
+    no_id = F.lit(2**62) + F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1))
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), no_id))
+    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    once = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
+    return keyed.join(kept, "_key", "left_semi").withColumn("_copy", once).filter("_copy = 1").drop("_copy", "_key")

@@ -281,8 +281,8 @@ def test_nearest_examples_match_a_plain_cosine_over_all_words(spark):
             continue
         plain = {j: sum(v * vectors[j].get(w, 0) for w, v in vectors[k].items()) / length[k] / length[j] for j in label if vectors[j]}
         data, offsets = flat(pa.array([text]))
-        _, places, counts = toxicity.known_terms(*toxicity.text_words(data, offsets), model.terms)
-        near, cosines = model.index.nearest(places, toxicity.unit_vectors(np.zeros_like(places), places, counts, model.weights))
+        one, places, counts = toxicity.known_terms(*toxicity.text_words(data, offsets), model.terms)
+        ((_, near, cosines),) = model.index.nearest(one, places, toxicity.unit_vectors(one, places, counts, model.weights))
         assert np.allclose(cosines, [c for c in sorted(plain.values(), reverse=True)[: toxicity.NEIGHBOURS] if c > 0])
         assert np.allclose(cosines, [plain[j] for j in model.names[near].tolist()])
 

@@ -5,8 +5,10 @@ an example has is a term. A term weighs the more the fewer documents have it,
 and the more clearly it tells toxic examples from others.
 
 An inverted index lists the examples of each term in blocks, with the largest
-weight in each block. These weights bound the cosine of all examples in a block,
-and blocks that cannot hold one of the nearest examples are passed over.
+weight in each block. Terms that many examples have are kept as full rows and
+count first. Their part of each cosine and the largest weights of the other terms
+bound the cosines in a block, and blocks that cannot hold one of the nearest
+examples are passed over.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ NEIGHBOURS = 16
 BLOCK = 64
 #: Blocks that are looked at first, those of the largest bounds.
 FIRST_BLOCKS = 4
+#: A term is kept as a full row if at least one example in so many has it.
+COMMON_ONE_IN = 16
+#: Texts that are compared with the full rows at a time.
+AT_ONCE = 256
 #: A document counts as toxic from this score on.
 MIN_SCORE = 0.3
 
@@ -66,13 +72,16 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BlockMaxIndex:
-    """Examples by term. A run holds those of one term in one block.
+    """Examples by term. ``rows`` holds the common terms, ``row_of`` tells a term's row (-1: none).
 
+    The other terms have postings. A run holds those of one term in one block.
     Term ``t`` has the runs from ``runs[t]`` to ``runs[t + 1]``, and run ``r`` the postings
     from ``postings[r]`` to ``postings[r + 1]``.
     """
 
     size: int
+    rows: np.ndarray
+    row_of: np.ndarray
     runs: np.ndarray
     block: np.ndarray
     largest: np.ndarray
@@ -82,23 +91,49 @@ class BlockMaxIndex:
 
     @classmethod
     def build(cls, examples: np.ndarray, places: np.ndarray, values: np.ndarray, size: int, terms: int) -> BlockMaxIndex:
+        common = np.bincount(places, minlength=terms) * COMMON_ONE_IN >= size
+        row_of = np.where(common, np.cumsum(common) - 1, -1)
+        rows, here = np.zeros((int(common.sum()), size), np.float32), common[places]
+        rows[row_of[places[here]], examples[here]] = values[here]
+        examples, places, values = examples[~here], places[~here], values[~here]
         order = np.lexsort((examples, places))
         examples, places, values = examples[order], places[order], values[order]
         block = examples // BLOCK
-        first = np.flatnonzero(np.concatenate(([True], (places[1:] != places[:-1]) | (block[1:] != block[:-1]))))
+        new = np.ones(len(places), bool)
+        new[1:] = (places[1:] != places[:-1]) | (block[1:] != block[:-1])
+        first = np.flatnonzero(new)
         runs = np.searchsorted(places[first], np.arange(terms + 1))
-        return cls(size, runs, block[first], np.maximum.reduceat(values, first), np.append(first, len(values)), examples, values)
-
-    def nearest(self, places: np.ndarray, values: np.ndarray, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The NEIGHBOURS examples of the largest cosine above 0, and their cosines; ties go to the smaller place."""
+        largest = np.maximum.reduceat(values, first) if len(first) else values
+        return cls(size, rows, row_of, runs, block[first], largest, np.append(first, len(values)), examples, values)
+
+    def nearest(self, docs: np.ndarray, places: np.ndarray, values: np.ndarray, leave_out: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each text (sorted) that has terms: the NEIGHBOURS examples of the largest cosine above 0, and their cosines.
+
+        ``leave_out`` names an example for each text that does not count.
+        """
+        present, first = np.unique(docs, return_index=True)
+        bounds = np.append(first, len(docs))
+        for k in range(0, len(present), AT_ONCE):
+            part = present[k : k + AT_ONCE]
+            own = slice(bounds[k], bounds[k + len(part)])
+            row = self.row_of[places[own]]
+            common = row >= 0
+            queries = np.zeros((len(part), len(self.rows)), np.float32)
+            queries[np.searchsorted(part, docs[own][common]), row[common]] = values[own][common]
+            for n, (doc, cosines) in enumerate(zip(part.tolist(), queries @ self.rows, strict=True), k):
+                one = slice(bounds[n], bounds[n + 1])
+                yield doc, *self._largest(cosines.astype(np.float64), places[one], values[one], -1 if leave_out is None else leave_out[doc])
+
+    def _largest(self, cosines: np.ndarray, places: np.ndarray, values: np.ndarray, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """Finish the cosines, of which the common terms' part is given, where they may be among the largest."""
         sizes = self.runs[places + 1] - self.runs[places]
         runs, values = _ranges(self.runs[places], sizes), np.repeat(values, sizes)
         block = self.block[runs]
-        limits = np.bincount(block, values * self.largest[runs], minlength=-(-self.size // BLOCK))
-        cosines = np.zeros(self.size)
+        limits = np.maximum.reduceat(cosines, np.arange(0, self.size, BLOCK))
+        limits += np.bincount(block, values * self.largest[runs], minlength=len(limits))
 
         def look(chosen: np.ndarray) -> float:
-            """Add the cosines of the chosen blocks; the least one that is among the largest so far."""
+            """Finish the cosines of the chosen blocks; the least one that is among the largest so far."""
             inside = chosen[block]
             starts, ends = self.postings[runs[inside]], self.postings[runs[inside] + 1]
             at = _ranges(starts, ends - starts)
@@ -111,7 +146,7 @@ class BlockMaxIndex:
         first = np.zeros(len(limits), bool)
         first[np.argsort(-limits, kind="stable")[:FIRST_BLOCKS]] = True
         least = look(first)
-        least = look(~first & (limits > least - 1e-9))
+        least = look(~first & (limits > least - 1e-6))
         near = np.flatnonzero((cosines >= least) & (cosines > 0))
         near = near[np.argsort(-cosines[near], kind="stable")][:NEIGHBOURS]
         return near, cosines[near]
@@ -131,9 +166,8 @@ class ToxicityModel:
     #: The vote for a text that shares no word with an example.
     without: float = 0.0
 
-    def vote(self, places: np.ndarray, values: np.ndarray, leave_out: int = -1) -> tuple[float, list[int]]:
+    def vote(self, near: np.ndarray, cosines: np.ndarray) -> tuple[float, list[int]]:
         """The share of toxic neighbours, the near ones counting more, as log odds; and the nearest toxic examples."""
-        near, cosines = self.index.nearest(places, values, leave_out)
         if not len(near):
             return self.without, []
         weight = 1 / (1.05 - np.minimum(cosines, 1))
@@ -147,10 +181,8 @@ class ToxicityModel:
         if self.index:
             docs, places, counts = known_terms(*text_words(data, offsets), self.terms)
             values = unit_vectors(docs, places, counts, self.weights)
-            bounds = np.searchsorted(docs, np.arange(size + 1))
-            for doc in np.flatnonzero(np.diff(bounds)).tolist():
-                own = slice(bounds[doc], bounds[doc + 1])
-                votes[doc], evidence[doc] = self.vote(places[own], values[own])
+            for doc, near, cosines in self.index.nearest(docs, places, values):
+                votes[doc], evidence[doc] = self.vote(near, cosines)
         return sigmoid(self.slope * votes + self.shift), evidence
 
 
@@ -217,10 +249,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows
     without = (toxic[empty].sum() + prior) / (empty.sum() + 1)
     index = BlockMaxIndex.build(place_of[owner], places, values, int((~empty).sum()), len(terms))
     model = ToxicityModel(terms, weights, index, toxic[order], names[order], without=float(np.log(without / (1 - without))))
-    votes, bounds = np.full(len(words), model.without), np.searchsorted(owner, np.arange(len(words) + 1))
-    for k in np.flatnonzero(~empty).tolist():
-        own = slice(bounds[k], bounds[k + 1])
-        votes[k] = model.vote(places[own], values[own], int(place_of[k]))[0]
+    votes = np.full(len(words), model.without)
+    for k, near, cosines in index.nearest(owner, places, values, place_of):
+        votes[k] = model.vote(near, cosines)[0]
     slope, shift = calibrate(votes, toxic.astype(np.int64))
     return replace(model, slope=slope, shift=shift)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import random
 from collections import defaultdict
 from decimal import Decimal
@@ -103,6 +104,23 @@ def test_near_names_match_comparing_all_pairs(spark):
     assert misspellings.misspelt_products(names.limit(0)).collect() == []
 
 
+def test_names_of_the_same_words_are_hardly_compared(spark):
+    words = ["paper", "glass", "metal", "plum", "ruby", "mint", "lantern", "candle"]
+    texts = ["".join(w) for w in itertools.permutations(words, 4)]
+    keys = misspellings.shared_keys(spark.createDataFrame([(t, 1) for t in texts], "name string, lines long"))
+    assert keys.join(keys.withColumnRenamed("id", "other"), "shared").filter("id < other").count() < len(texts)
+
+
+def test_long_misspelt_names_are_found(spark):
+    pick = random.Random(5)
+    texts = ["".join(pick.choices("abcdefgh", k=size)) for size in range(44, 60)]
+    near = [t[:20] + "z" + t[20:40] + t[41:] + "z" * (k % 2) for k, t in enumerate(texts)]  # made-up misspellings
+    names = spark.createDataFrame([(t, 2) for t in texts] + [(t, 1) for t in near], "name string, lines long")
+    found = {(r["name"], r["similar_name"]) for r in misspellings.misspelt_products(names).collect()}
+    wanted = {(a, b) for k, (a, b) in enumerate(zip(texts, near)) if k % 2 == 0}
+    assert found == wanted
+
+
 def test_purchases_in_a_row_match_equivalent_sql(spark, sf0001):
     assert_same_rows(Q.purchase_sequences(spark, sf0001), duck(sf0001, sequences.PURCHASE_SEQUENCES_SQL))
 

@@ -48,9 +48,9 @@ def apply_deliveries(spark: SparkSession, store: str, deliveries: DataFrame) ->
     """
     lines, totals = f"{store}/lines", f"{store}/totals"
     before = upserts.read_current_lines(spark, lines, upserts.of_files("file_name", deliveries))
-    after = upserts.current_lines(before.unionByName(deliveries.select(*LINE_COLUMNS)))
+    after = upserts.sorted_current_lines(before.unionByName(deliveries.select(*LINE_COLUMNS)))
     number = max(versions.next_version(spark, part) for part in (lines, totals))
-    versions.write_version(summary_changes(before, after), totals, number, ["grain", "key"])
+    versions.write_version(versions.in_ranges(summary_changes(before, after), ["grain", "key"]), totals, number)
     upserts.add_lines_version(after, lines, number)
     versions.merge_versions(spark, totals, CHANGES, ["grain", "key"], _added_up, versions.finished(spark, lines))
 

@@ -35,10 +35,17 @@ def next_version(spark: SparkSession, store: str) -> int:
     return 1 + max(numbered_folders(spark, store, "version="), default=0)
 
 
-def write_version(rows: DataFrame, store: str, number: int, by: list[str], width: int = 1) -> None:
-    """Write a version, sorted by ``by``, so that a scan for a few keys skips most of it. A key with
-    a large share of the rows is written by many tasks, and small ones stay together."""
-    rows.repartitionByRange(*by).sortWithinPartitions(*by).write.parquet(f"{_folder(store, width)}/version={number}")
+def in_ranges(rows: DataFrame, by: list[str], once: bool = False) -> DataFrame:
+    """The rows sorted by ``by``, so that a scan for a few keys skips most of what is written. A key with
+    a large share of the rows goes to many tasks, and small ones stay together. With ``once``, equal rows
+    become one; they lie in the same range, so that takes no shuffle of its own."""
+    ranges = rows.repartitionByRange(*by)
+    return (ranges.distinct() if once else ranges).sortWithinPartitions(*by)
+
+
+def write_version(rows: DataFrame, store: str, number: int, width: int = 1) -> None:
+    """Write a version, its rows in the order that they have (see ``in_ranges``)."""
+    rows.write.parquet(f"{_folder(store, width)}/version={number}")
 
 
 def cover(spark: SparkSession, store: str, counted: set[int], after: int = 0) -> dict[int, list[int]]:
@@ -73,5 +80,5 @@ def merge_versions(
     newest = max(counted, default=0)
     width = MERGE_EVERY
     while newest and newest % width == 0:
-        write_version(merge(read_versions(spark, store, schema, counted, newest - width)), store, newest, by, width)
+        write_version(in_ranges(merge(read_versions(spark, store, schema, counted, newest - width)), by), store, newest, width)
         width *= MERGE_EVERY

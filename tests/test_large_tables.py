@@ -34,3 +34,9 @@ def test_stored_lines_are_sorted_by_one_shuffle_and_read_without_any_of_lines(sp
     assert plan(ordered).count("Exchange rangepartitioning") == 1 and "SortMergeJoin" not in plan(ordered)
     upserts.upsert_file_lines(spark, str(tmp_path), lines)
     assert "SortMergeJoin" not in plan(upserts.read_current_lines(spark, str(tmp_path)))
+
+
+def test_stored_file_summaries_are_read_where_they_are(spark, tmp_path):
+    upserts.upsert_file_summaries(spark, f"{tmp_path}/lines", f"{tmp_path}/summaries", delivered(spark))
+    found = upserts.read_file_summaries(spark, f"{tmp_path}/summaries")
+    assert found.filter("grain = 'total'").count() == 2 and "SortMergeJoin" not in plan(found)

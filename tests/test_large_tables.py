@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import upserts
+from tillroll.operators import prices, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -40,3 +40,9 @@ def test_stored_file_summaries_are_read_where_they_are(spark, tmp_path):
     upserts.upsert_file_summaries(spark, f"{tmp_path}/lines", f"{tmp_path}/summaries", delivered(spark))
     found = upserts.read_file_summaries(spark, f"{tmp_path}/summaries")
     assert found.filter("grain = 'total'").count() == 2 and "SortMergeJoin" not in plan(found)
+
+
+def test_prices_are_summarised_where_the_lines_are(spark, tmp_path):
+    prices.upsert_prices(spark, f"{tmp_path}/lines", f"{tmp_path}/prices", delivered(spark))
+    assert prices.usual_prices(spark, f"{tmp_path}/prices").count() == 1
+    assert "SortMergeJoin" not in plan(prices.summarize_prices(upserts.read_current_lines(spark, f"{tmp_path}/lines")))

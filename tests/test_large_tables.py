@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import prices, upserts
+from tillroll.operators import deliveries, prices, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -46,3 +46,9 @@ def test_prices_are_summarised_where_the_lines_are(spark, tmp_path):
     prices.upsert_prices(spark, f"{tmp_path}/lines", f"{tmp_path}/prices", delivered(spark))
     assert prices.usual_prices(spark, f"{tmp_path}/prices").count() == 1
     assert "SortMergeJoin" not in plan(prices.summarize_prices(upserts.read_current_lines(spark, f"{tmp_path}/lines")))
+
+
+def test_only_files_delivered_again_are_compared(spark):
+    found = deliveries.redelivery_changes(delivered(spark))
+    assert sorted((r["file_name"], r["row_no"], r["change"]) for r in found.collect()) == [("f2", 1, "changed"), ("f2", 2, "added")]
+    assert plan(deliveries.redelivery_changes(delivered(spark))).count("SortMergeJoin") == 1

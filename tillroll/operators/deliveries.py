@@ -18,16 +18,20 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
     """Lines that a delivery of a file added, removed or changed against the one before it.
 
     Each delivery meets the next one by file, time and line number, so a large
-    file is compared by many tasks.
+    file is compared by many tasks. Lines of files that came only once stay
+    where they are.
     """
-    rows = lines.select(*LINE_COLUMNS).distinct()
     of_file = Window.partitionBy("file_name").orderBy("loaded_at")
     deliveries = lines.select("file_name", "loaded_at").distinct()
     steps = deliveries.withColumn("loaded_before", F.lag("loaded_at").over(of_file)).dropna()
     values = F.struct(*VALUE_COLUMNS)
-    later = rows.join(steps, ["file_name", "loaded_at"], "left_semi").select(*DELIVERY_COLUMNS, values.alias("new"))
     replaced = steps.select("file_name", F.col("loaded_at").alias("replaced_at"), F.col("loaded_before").alias("loaded_at"))
-    earlier = rows.join(replaced, ["file_name", "loaded_at"]).select("file_name", F.col("replaced_at").alias("loaded_at"), "row_no", values.alias("old"))
+
+    def rows(of: DataFrame) -> DataFrame:
+        return lines.join(F.broadcast(of), ["file_name", "loaded_at"], "left_semi").select(*LINE_COLUMNS).distinct()
+
+    later = rows(steps).select(*DELIVERY_COLUMNS, values.alias("new"))
+    earlier = rows(replaced).join(F.broadcast(replaced), ["file_name", "loaded_at"]).select("file_name", F.col("replaced_at").alias("loaded_at"), "row_no", values.alias("old"))
     differing = F.array_compact(F.array(*[F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in VALUE_COLUMNS]))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     compared = later.join(earlier, DELIVERY_COLUMNS, "full").withColumn("change", change)

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import deliveries, prices, upserts
+from tillroll.operators import corrections, deliveries, prices, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -52,3 +52,12 @@ def test_only_files_delivered_again_are_compared(spark):
     found = deliveries.redelivery_changes(delivered(spark))
     assert sorted((r["file_name"], r["row_no"], r["change"]) for r in found.collect()) == [("f2", 1, "changed"), ("f2", 2, "added")]
     assert plan(deliveries.redelivery_changes(delivered(spark))).count("SortMergeJoin") == 1
+
+
+def test_corrected_lines_are_stored_without_another_shuffle(spark, tmp_path, monkeypatch):
+    written, add = [], upserts.add_lines_version
+    monkeypatch.setattr(upserts, "add_lines_version", lambda rows, *more: (written.append(plan(rows)), add(rows, *more)))
+    corrections.apply_deliveries(spark, str(tmp_path), delivered(spark))
+    assert len(written) == 1 and "Exchange" not in written[0]
+    total = corrections.read_totals(spark, str(tmp_path)).filter("grain = 'total'").first()
+    assert (total["lines"], total["revenue"]) == (3, 4.0)

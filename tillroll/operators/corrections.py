@@ -18,6 +18,7 @@ from tillroll.operators.batches import BATCH_SUMMARIES_SQL
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.schema import LINE_COLUMNS
 from tillroll.sources import versions
+from tillroll.sources.storage import stored
 
 CHANGES = "grain string, key string, lines bigint, units bigint, revenue decimal(38,6)"
 #: What the totals are made from; a line that differs only in other columns changes nothing.
@@ -31,10 +32,15 @@ def _added_up(changes: DataFrame) -> DataFrame:
 
 
 def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """By how much ``lines``, ``units`` and ``revenue`` of each grain and key change from one set of lines to another."""
-    before, after = (clean_transactions(lines).select(*SUMMARISED) for lines in (before, after))
-    new = S.summarize(after.exceptAll(before)).select("grain", "key", "lines", "units", "revenue")
-    gone = S.summarize(before.exceptAll(after))
+    """By how much ``lines``, ``units`` and ``revenue`` of each grain and key change from one set of lines to another.
+
+    Only files that were there before are compared line by line; all lines of other files are new.
+    """
+    known = F.broadcast(before.select("file_name").distinct())
+    first, again = (after.join(known, "file_name", how) for how in ("left_anti", "left_semi"))
+    first, again, before = (clean_transactions(lines).select(*SUMMARISED) for lines in (first, again, before))
+    new = S.summarize(first.unionAll(again.exceptAll(before))).select("grain", "key", "lines", "units", "revenue")
+    gone = S.summarize(before.exceptAll(again))
     return _added_up(new.unionByName(gone.select("grain", "key", *[(-F.col(c)).alias(c) for c in ("lines", "units", "revenue")])))
 
 
@@ -48,7 +54,7 @@ def apply_deliveries(spark: SparkSession, store: str, deliveries: DataFrame) ->
     """
     lines, totals = f"{store}/lines", f"{store}/totals"
     before = upserts.read_current_lines(spark, lines, upserts.of_files("file_name", deliveries))
-    after = upserts.sorted_current_lines(before.unionByName(deliveries.select(*LINE_COLUMNS)))
+    after = stored(upserts.sorted_current_lines(before.unionByName(deliveries.select(*LINE_COLUMNS))), "delivered-lines")
     number = max(versions.next_version(spark, part) for part in (lines, totals))
     versions.write_version(versions.in_ranges(summary_changes(before, after), ["grain", "key"]), totals, number)
     upserts.add_lines_version(after, lines, number)

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import corrections, deliveries, prices, upserts
+from tillroll.operators import approx, corrections, deliveries, prices, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -61,3 +61,9 @@ def test_corrected_lines_are_stored_without_another_shuffle(spark, tmp_path, mon
     assert len(written) == 1 and "Exchange" not in written[0]
     total = corrections.read_totals(spark, str(tmp_path)).filter("grain = 'total'").first()
     assert (total["lines"], total["revenue"]) == (3, 4.0)
+
+
+def test_lines_of_a_candidate_are_added_up_before_they_meet(spark):
+    pairs = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 1.0)], "k long, w double")
+    totals = approx.exact_totals(pairs, pairs.filter("k = 1").select("k").distinct())
+    assert [tuple(r) for r in totals.collect()] == [(1, 5.0)] and "SortMergeJoin" not in plan(totals)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.functions import expressions as X
@@ -51,11 +51,21 @@ def _summarize(capacity: int):
     return summarize
 
 
+def exact_totals(pairs: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The ``total`` of each key ``k``, or of a few keys only.
+
+    These go to the lines. The other way round, all lines of a key would meet in
+    one task before they are added up.
+    """
+    some = pairs if only is None else pairs.join(F.broadcast(only), "k", "left_semi")
+    return some.groupBy("k").agg(F.sum("w").alias("total"))
+
+
 def heavy_hitters(df: DataFrame, key: str, weight: Column, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """The ``n`` keys of the largest total ``weight`` (never negative), with exact totals as ``total``.
 
-    If the bounded summaries cannot rule out that a key is missing, all keys get
-    exact totals, which takes a full shuffle; a larger ``capacity`` avoids it.
+    If the bounded summaries cannot rule out that a key is missing, or leave more
+    than ``capacity`` candidates, all keys get exact totals, which takes a full shuffle; a larger ``capacity`` avoids it.
     """
     pairs = df.select(F.col(key).alias("k"), weight.cast("double").alias("w")).filter(F.col("k").isNotNull())
     kind = pairs.schema["k"].dataType.simpleString()
@@ -65,12 +75,16 @@ def heavy_hitters(df: DataFrame, key: str, weight: Column, n: int = 10, capacity
     top = [r["least"] for r in merged.orderBy(F.desc("least")).limit(n).collect()]
     # a key can have ``lost`` more than was kept of it
     candidates = merged.filter(F.col("least") + lost >= F.lit(top[-1] if top else 0.0)).select("k")
-    exact = pairs.join(candidates, "k", "left_semi").groupBy("k").agg(F.sum("w").alias("total"))
-    found = exact.orderBy(F.desc("total"), F.asc("k")).limit(n).collect()
+
+    def largest(totals: DataFrame) -> list[Row]:
+        return totals.orderBy(F.desc("total"), F.asc("k")).limit(n).collect()
+
+    few = candidates.limit(capacity + 1).count() <= capacity
+    found = largest(exact_totals(pairs, candidates)) if few else []
     summary.unpersist()
-    if lost > 0 and (len(found) < n or found[-1]["total"] < lost):
-        found = pairs.groupBy("k").agg(F.sum("w").alias("total")).orderBy(F.desc("total"), F.asc("k")).limit(n).collect()
-    return df.sparkSession.createDataFrame(found, exact.schema).withColumnRenamed("k", key)
+    if not few or lost > 0 and (len(found) < n or found[-1]["total"] < lost):
+        found = largest(exact_totals(pairs))
+    return df.sparkSession.createDataFrame(found, f"k {kind}, total double").withColumnRenamed("k", key)
 
 
 def approx_top_products(clean: DataFrame, n: int = 10, capacity: int = DEFAULT_CAPACITY) -> DataFrame:

@@ -67,3 +67,8 @@ def test_lines_of_a_candidate_are_added_up_before_they_meet(spark):
     pairs = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 1.0)], "k long, w double")
     totals = approx.exact_totals(pairs, pairs.filter("k = 1").select("k").distinct())
     assert [tuple(r) for r in totals.collect()] == [(1, 5.0)] and "SortMergeJoin" not in plan(totals)
+
+
+def test_customers_get_exact_totals_when_candidates_are_too_many(spark):
+    lines = make_lines(spark, [dict(customer_id=k % 6) for k in range(12)])
+    assert [tuple(r) for r in approx.approx_top_customers(lines, 3, capacity=2).collect()] == [(0, 2.0), (1, 2.0), (2, 2.0)]

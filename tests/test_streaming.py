@@ -72,3 +72,16 @@ def test_snapshots_keep_the_current_table(spark, tmp_path):
     jobs.run(jobs.start_running("invoice_totals", jobs.line_stream(spark, source, 1), table, ck))
     got = {r[0]: r[1] for r in jobs.keyed_result(spark, "invoice_totals", table).collect()}
     assert got == {"1": 9.0, "2": 1.0, "4": 3.0}
+
+
+def test_state_has_few_parts_however_many_the_session_shuffles_into(spark, tmp_path):
+    _waves(spark)[0].write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        jobs.run(jobs.start_running("invoice_totals", jobs.line_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/t", f"{tmp_path}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "ck" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == jobs.STATE_PARTITIONS

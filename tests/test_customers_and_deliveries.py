@@ -45,6 +45,20 @@ def test_product_sets_match_counting_every_set(spark):
     assert baskets.frequent_product_sets(baskets.invoice_products(lines.limit(0))).collect() == []
 
 
+def test_sets_are_counted_where_the_baskets_are(spark, monkeypatch):
+    # all 31 sets of five products, over several batches of baskets and of sets
+    monkeypatch.setattr(baskets, "SETS_AT_ONCE", 4)
+    lines = make_lines(spark, [dict(invoice=str(n), description=f"P{k}") for n in range(200) for k in range(5) if n % (k + 2)])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    try:
+        found = {tuple(r["products"]): r["invoices"] for r in baskets.frequent_product_sets(baskets.invoice_products(lines)).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    sets = [s for size in range(2, 6) for s in combinations(range(5), size)]
+    assert found == {tuple(f"P{k}" for k in s): sum(all(n % (k + 2) for k in s) for n in range(200)) for s in sets}
+
+
 def test_no_product_is_frequent_enough(spark):
     lines = make_lines(spark, [dict(invoice=str(n), description=f"P{n}") for n in range(150)])
     found = baskets.frequent_product_sets(baskets.invoice_products(lines))

@@ -77,3 +77,16 @@ def test_audit_matches_applying_every_order(spark):
     none = filter_audit.audit_filters(filter_audit.failed_filters(docs.limit(0)), labels)
     assert none.collect() == [] and none.columns == found.columns
     assert filter_audit.failed_filters(docs).filter(F.col("failed").isNull()).isEmpty()
+
+
+def test_shards_are_held_one_at_a_time(spark, monkeypatch):
+    held = {}
+
+    def noted(df, name):
+        held[name] = [spark.conf.get(setting, None) for setting in filter_audit.ONE_BY_ONE]
+        return stored(df, name)
+
+    monkeypatch.setattr(filter_audit, "stored", noted)
+    docs = odd_documents(spark)
+    assert filter_audit.failed_filters(docs).count() == docs.count()
+    assert held["document-totals"] == ["1", "1"] != held["term-counts"]

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import approx, corrections, deliveries, prices, upserts
+from tillroll.operators import approx, corrections, deliveries, prices, sequences, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -72,3 +72,12 @@ def test_lines_of_a_candidate_are_added_up_before_they_meet(spark):
 def test_customers_get_exact_totals_when_candidates_are_too_many(spark):
     lines = make_lines(spark, [dict(customer_id=k % 6) for k in range(12)])
     assert [tuple(r) for r in approx.approx_top_customers(lines, 3, capacity=2).collect()] == [(0, 2.0), (1, 2.0), (2, 2.0)]
+
+
+def test_next_products_are_moved_as_baskets(spark):
+    days = {"1": "2021-01-01", "2": "2021-01-02"}
+    lines = make_lines(spark, [dict(invoice=i, invoice_date=f"{day} 10:00:00", description=p) for i, day in days.items() for p in "AB"])
+    found = sequences.purchase_sequences(sequences.purchased_products(lines))
+    assert sorted(tuple(r) for r in found.collect()) == [(a, b, 1, 1.0) for a in "AB" for b in "AB"]
+    moved = [line for line in plan(found).splitlines() if "Exchange hashpartitioning(customer_id" in line]
+    assert moved and not any("next" in line for line in moved)

@@ -16,8 +16,7 @@ ONE_IN = 100
 def purchased_products(clean: DataFrame) -> DataFrame:
     """Each ``description`` on an invoice of a known customer, with the earliest ``time`` it has there."""
     known = clean.dropna(subset=["customer_id", "invoice", "invoice_date"])
-    dated = known.select("customer_id", "invoice", "description", "invoice_date").distinct()
-    return dated.groupBy("customer_id", "invoice", "description").agg(F.min(X.parse_invoice_time("invoice_date")).alias("time"))
+    return known.groupBy("customer_id", "invoice", "description").agg(F.min(X.parse_invoice_time("invoice_date")).alias("time"))
 
 
 def purchase_sequences(products: DataFrame, one_in: int = ONE_IN) -> DataFrame:
@@ -31,16 +30,18 @@ def purchase_sequences(products: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """
     customers = products.select("customer_id").distinct().count()
     buyers = products.select("customer_id", "description").distinct().groupBy("description").agg(F.count("*").alias("buyers"))
-    # at most one_in times as many products as a customer buys on average
-    frequent = buyers.filter(F.col("buyers") * one_in >= customers).withColumn("product", F.row_number().over(Window.orderBy("description")))
+    # at most one_in times as many products as a customer buys on average, so they fit every task
+    frequent = F.broadcast(buyers.filter(F.col("buyers") * one_in >= customers).withColumn("product", F.row_number().over(Window.orderBy("description"))))
     baskets = products.join(frequent, "description").groupBy("customer_id", "invoice").agg(F.collect_list("product").alias("basket"))
     invoices = products.groupBy("customer_id", "invoice").agg(F.min("time").alias("time")).withColumn("day", F.to_date("time"))
     last = {"last": ("max", F.struct("time", "invoice"))}
     steps = add_before(invoices, ["customer_id"], "day", ["time", "invoice"], last).select("customer_id", "invoice", F.col("last.invoice").alias("last"))
     before = baskets.select("customer_id", F.col("invoice").alias("last"), F.col("basket").alias("earlier"))
     bought = steps.join(baskets, ["customer_id", "invoice"]).join(before, ["customer_id", "last"])
-    pairs = bought.select("customer_id", F.explode("earlier").alias("product"), "basket").select("customer_id", "product", F.explode("basket").alias("next"))
-    counted = pairs.distinct().groupBy("product", "next").agg(F.count("*").alias("customers")).filter(F.col("customers") * one_in >= customers)
+    # whole baskets go to the customer's product, as a row for each pair of products would be many times as much
+    onward = bought.select("customer_id", F.explode("earlier").alias("product"), "basket").groupBy("customer_id", "product")
+    pairs = onward.agg(F.array_distinct(F.flatten(F.collect_list("basket"))).alias("next")).select("product", F.explode("next").alias("next"))
+    counted = pairs.groupBy("product", "next").agg(F.count("*").alias("customers")).filter(F.col("customers") * one_in >= customers)
     named = counted.join(frequent, "product").join(frequent.select(F.col("product").alias("next"), F.col("description").alias("next_description")), "next")
     return named.select("description", "next_description", "customers", (F.col("customers") / F.col("buyers")).alias("share"))
 

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import approx, corrections, deliveries, prices, sequences, upserts
+from tillroll.operators import approx, batches, corrections, deliveries, prices, sequences, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -81,3 +81,11 @@ def test_next_products_are_moved_as_baskets(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(a, b, 1, 1.0) for a in "AB" for b in "AB"]
     moved = [line for line in plan(found).splitlines() if "Exchange hashpartitioning(customer_id" in line]
     assert moved and not any("next" in line for line in moved)
+
+
+def test_tasks_that_summarise_files_stay_small(spark, tmp_path, monkeypatch):
+    sizes, read = [], batches.settings
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setattr(batches, "settings", lambda session, values: (sizes.append(values[size]), read(session, values))[1])
+    assert batches.write_batch_summaries(delivered(spark), str(tmp_path)).filter("grain = 'total'").count() == 2
+    assert sizes == ["8m"] and spark.conf.get(size) != "8m"

@@ -7,7 +7,7 @@ import datetime
 import pytest
 
 from tests.lines import make_lines
-from tillroll.operators import approx, batches, corrections, deliveries, prices, sequences, upserts
+from tillroll.operators import approx, batches, cancellations, corrections, deliveries, prices, sequences, upserts
 
 
 @pytest.fixture(autouse=True)
@@ -89,3 +89,10 @@ def test_tasks_that_summarise_files_stay_small(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batches, "settings", lambda session, values: (sizes.append(values[size]), read(session, values))[1])
     assert batches.write_batch_summaries(delivered(spark), str(tmp_path)).filter("grain = 'total'").count() == 2
     assert sizes == ["8m"] and spark.conf.get(size) != "8m"
+
+
+def test_returned_products_are_found_once(spark):
+    rows = [dict(invoice="1", quantity=3), dict(invoice="C2", row_no=2, quantity=-2, invoice_date="2022-01-01 10:00:00")]
+    found = cancellations.matched_cancellations(make_lines(spark, rows))
+    assert [(r["row_no"], r["units"]) for r in found.collect()] == [(2, 2)]
+    assert "LeftSemi" not in plan(found)
